@@ -6,6 +6,8 @@ apart. Moving reports are removed first, and repeated rows are separate
 reports, so a repeat inside a run breaks it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,14 @@ from roadpulse.schemas import ACCIDENT_COLUMNS, STOP_KEY
 from roadpulse.sources.tables import read_reports
 
 
-def accident_alerts(reports: DataFrame, n: int = 4, cadence: int = 30) -> DataFrame:
-    """One alert per window of ``n`` stopped reports at one place stepping by ``cadence``."""
-    runs = cadence_runs(stopped(reports).select(*STOP_KEY, "time"), STOP_KEY, n, cadence)
-    return as_report(runs, ACCIDENT_COLUMNS)
+def accident_alerts(reports: DataFrame, n: int = 4, cadence: int = 30, by: Sequence[str] = ()) -> DataFrame:
+    """One alert per window of ``n`` stopped reports at one place stepping by ``cadence``.
+
+    ``by`` adds grouping columns (for example an input file) that runs never span.
+    """
+    keys = list(by) + STOP_KEY
+    runs = cadence_runs(stopped(reports).select(*keys, "time"), keys, n, cadence)
+    return as_report(runs, list(by) + ACCIDENT_COLUMNS)
 
 
 _STOP_SEQ_CTE = """

@@ -13,6 +13,8 @@ the scan, pre-aggregates per (key, time) before the first exchange, and
 sessionises the reduced rows in one window stage.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ SESSION_KEYS = ["vid", "xway", "east"]
 
 
 # ---------------------------------------------------------------- speed radar
-def speed_fines(reports: DataFrame, limit: int = 90) -> DataFrame:
+def speed_fines(reports: DataFrame, limit: int = 90, by: Sequence[str] = ()) -> DataFrame:
     """One fine per report with ``spd > limit``; repeats give repeated fines."""
-    return as_report(over_speed(reports, limit), SPEED_FINE_COLUMNS)
+    return as_report(over_speed(reports, limit), list(by) + SPEED_FINE_COLUMNS)
 
 
 SPEED_FINES_SQL = """
@@ -77,18 +79,24 @@ def crossing_sessions(reports: DataFrame, lo: int = 52, hi: int = 56, gap: int =
     return _zone_sessions(in_zone(reports, lo, hi), gap=gap).select(*SESSION_COLUMNS)
 
 
-def zone_crossings(reports: DataFrame, lo: int = 52, hi: int = 56, gap: int = 30) -> DataFrame:
-    """Complete crossings of the zone with signed distance, duration and average speed."""
-    sessions = _zone_sessions(in_zone(reports, lo, hi), gap=gap)
+def zone_crossings(
+    reports: DataFrame, lo: int = 52, hi: int = 56, gap: int = 30, by: Sequence[str] = ()
+) -> DataFrame:
+    """Complete crossings of the zone with signed distance, duration and average speed.
+
+    ``by`` adds grouping columns (for example an input file) that sessions never span.
+    """
+    sessions = _zone_sessions(in_zone(reports, lo, hi), extra_keys=list(by), gap=gap)
     crossings = with_average_speed(with_travel(complete_crossings(sessions, lo, hi)))
-    return crossings.select("time1", "time2", "vid", "xway", "dir", "distance", "seconds", "avg_spd")
+    return crossings.select(*by, "time1", "time2", "vid", "xway", "dir", "distance", "seconds", "avg_spd")
 
 
 def average_speed_fines(
-    reports: DataFrame, lo: int = 52, hi: int = 56, limit: float = 60, gap: int = 30
+    reports: DataFrame, lo: int = 52, hi: int = 56, limit: float = 60, gap: int = 30, by: Sequence[str] = ()
 ) -> DataFrame:
     """Average-speed control: complete crossings of ``lo..hi`` faster than ``limit`` mph."""
-    return as_report(over_average_speed(zone_crossings(reports, lo, hi, gap), limit), AVERAGE_SPEED_FINE_COLUMNS)
+    fined = over_average_speed(zone_crossings(reports, lo, hi, gap, by), limit)
+    return as_report(fined, list(by) + AVERAGE_SPEED_FINE_COLUMNS)
 
 
 # Sessions written as gaps-and-islands, independent of any session-window operator.
