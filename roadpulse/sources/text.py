@@ -13,7 +13,9 @@ def lines_from_text(files: DataFrame, base: str = "") -> DataFrame:
     """
     path = F.col("_metadata.file_path")
     prefix = base.rstrip("/") + "/" if base else ""
-    drop_file = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    # File paths come back as URIs (file:/..., hdfs://...), so find the base inside the path.
+    at = F.instr(path, prefix)
+    drop_file = F.when(F.lit(bool(prefix)) & (at > 0), F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{prefix}') + {len(prefix)})")).otherwise(path)
     body = F.regexp_replace(F.col("value"), "\n$", "")
     exploded = files.select(drop_file.alias("drop_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
     return exploded.select("drop_file", (F.col("i") + 1).cast("int").alias("line_no"), "line")
