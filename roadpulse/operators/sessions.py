@@ -19,27 +19,53 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import mph
 
-ENDPOINT_ORDER = ("time", "progress", "pos", "seg", "dir")
+_PROGRESS_BIAS = 2**31
+
+
+def endpoint_code(progress_col: str = "progress", seg_col: str = "seg", dir_col: str = "dir") -> Column:
+    """Packs (progress, seg, dir) into one order-preserving long.
+
+    Within one heading pos is fixed by progress, so this orders reports like
+    (progress, pos, seg, dir). A long keeps min/max in the hash aggregate,
+    where a struct would force a sort-based aggregate.
+    """
+    p = F.col(progress_col).cast("long") + F.lit(_PROGRESS_BIAS)
+    seg = F.col(seg_col).cast("long") + 128
+    d = F.col(dir_col).cast("long") + 128
+    return p * 65536 + seg * 256 + d
+
+
+def _decode(code: Column, time: Column) -> Column:
+    progress = F.floor(code / 65536) - F.lit(_PROGRESS_BIAS)
+    return F.struct(
+        time.alias("time"),
+        progress.alias("progress"),
+        F.when(F.col("east"), progress).otherwise(-progress).cast("int").alias("pos"),
+        (F.pmod(F.floor(code / 256), F.lit(256)) - 128).cast("tinyint").alias("seg"),
+        (F.pmod(code, F.lit(256)) - 128).cast("tinyint").alias("dir"),
+    )
 
 
 def session_endpoints(
     df: DataFrame,
     keys: Sequence[str],
     gap: int = 30,
-    order: Sequence[str] = ENDPOINT_ORDER,
     per_time_aggs: Sequence[Column] = (),
     session_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Reduces each session of each key to its ``first`` and ``last`` report.
 
-    Returns ``keys``, ``first`` and ``last`` (structs of the ``order`` columns)
-    and any ``session_aggs``. ``per_time_aggs`` are evaluated per key and time
-    first; ``session_aggs`` combine their results per session. A step of
-    exactly ``gap`` seconds continues a session, a longer one starts a new one.
+    ``df`` holds ``keys`` (including the boolean ``east``), ``time``,
+    ``progress``, ``seg`` and ``dir``. Returns ``keys``, ``first`` and ``last``
+    (structs of time, progress, pos, seg, dir: the smallest and largest
+    report in that order) and any ``session_aggs``. ``per_time_aggs`` are
+    evaluated per key and time first; ``session_aggs`` combine their results
+    per session. A step of exactly ``gap`` seconds continues a session, a
+    longer one starts a new one.
     """
-    ends = F.struct(*[F.col(c) for c in order])
+    code = endpoint_code()
     per_time = df.groupBy(*keys, "time").agg(
-        F.min(ends).alias("first"), F.max(ends).alias("last"), *per_time_aggs
+        F.min(code).alias("first_code"), F.max(code).alias("last_code"), *per_time_aggs
     )
     w = Window.partitionBy(*keys).orderBy("time")
     prev = F.lag("time").over(w)
@@ -47,9 +73,20 @@ def session_endpoints(
     numbered = per_time.withColumn("session_start", starts).withColumn(
         "session_no", F.sum("session_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy(*keys, "session_no").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), *session_aggs
-    ).drop("session_no")
+    sessions = numbered.groupBy(*keys, "session_no").agg(
+        F.min("time").alias("time1"),
+        F.max("time").alias("time2"),
+        F.min_by("first_code", "time").alias("first_code"),
+        F.max_by("last_code", "time").alias("last_code"),
+        *session_aggs,
+    )
+    extra = [c for c in sessions.columns if c not in set(keys) | {"session_no", "time1", "time2", "first_code", "last_code"}]
+    return sessions.select(
+        *keys,
+        _decode(F.col("first_code"), F.col("time1")).alias("first"),
+        _decode(F.col("last_code"), F.col("time2")).alias("last"),
+        *extra,
+    )
 
 
 def with_travel(sessions: DataFrame) -> DataFrame:

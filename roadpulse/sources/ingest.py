@@ -33,35 +33,54 @@ FIELD_RANGES = [
     ("pos", "int", -(2**31), 2**31 - 1),
 ]
 
-_CONTROL_OR_SPACE = r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+$"
+# Characters stripped from both ends of a field: every code point up to U+0020.
+_CONTROL_OR_SPACE = "".join(chr(c) for c in range(0x21))
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 
 
-def _field_checks(line: Column) -> tuple[Column, list[Column], list[Column]]:
-    kept = F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
-    values, valid = [], []
-    for i, (_, typ, lo, hi) in enumerate(FIELD_RANGES):
-        text = F.regexp_replace(F.get(kept, i), _CONTROL_OR_SPACE, "")
-        number = F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("long"))
-        ok = F.coalesce(number.between(lo, hi), F.lit(False))
-        valid.append(ok)
-        values.append(F.when(ok, number.cast(typ)))
-    return F.size(kept), values, valid
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions ``df`` when its scan has fewer splits than the cluster has cores.
+
+    Landed text can arrive as a few unsplittable files; per-line parsing
+    then needs a shuffle to use every core. Inputs already split finely are
+    left alone, so large inputs pay no extra exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def parse_report_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the eight typed fields plus ``reason`` and ``field`` (both null for an accepted line)."""
-    n_fields, values, valid = _field_checks(F.col(line_col))
-    first_bad = F.coalesce(*[F.when(~ok, F.lit(i)) for i, ok in enumerate(valid)])
-    too_few = n_fields < 8
-    reason = F.when(too_few, F.lit("too_few_fields")).when(first_bad.isNotNull(), F.lit("bad_field"))
-    field = F.when(~too_few, first_bad).cast("int")
-    return lines.select(
+    """Adds the eight typed fields plus ``reason`` and ``field`` (both null for an accepted line).
+
+    The rule runs in stages (fields, trimmed texts, numbers) so each line is
+    split and each field trimmed once. The verdict is then attached through
+    ``inline`` of a one-row array: filters on ``reason`` stay above that
+    generator instead of being pushed below it with the whole parse copied
+    into the predicate.
+    """
+    # Dropping trailing commas drops the trailing empty fields; rtrim is linear in
+    # the line length, also for junk lines of thousands of commas.
+    staged = lines.withColumn("_fields", F.split(F.rtrim(F.col(line_col), F.lit(",")), ",", -1))
+    staged = staged.select(
+        "*",
+        F.size("_fields").alias("_n"),
+        *[F.btrim(F.get(F.col("_fields"), i), F.lit(_CONTROL_OR_SPACE)).alias(f"_t{i}") for i in range(8)],
+    )
+    staged = staged.select(
         "*",
-        *[v.alias(name) for v, (name, *_rest) in zip(values, FIELD_RANGES)],
-        reason.alias("reason"),
-        field.alias("field"),
+        *[F.when(F.col(f"_t{i}").rlike(_SIGNED_DIGITS), F.col(f"_t{i}").try_cast("long")).alias(f"_v{i}") for i in range(8)],
+    )
+    valid = [F.coalesce(F.col(f"_v{i}").between(lo, hi), F.lit(False)) for i, (_, _, lo, hi) in enumerate(FIELD_RANGES)]
+    first_bad = F.coalesce(*[F.when(~ok, F.lit(i)) for i, ok in enumerate(valid)])
+    too_few = F.col("_n") < 8
+    verdict = F.struct(
+        *[F.when(ok, F.col(f"_v{i}").cast(typ)).alias(name) for i, (ok, (name, typ, _, _)) in enumerate(zip(valid, FIELD_RANGES))],
+        F.when(too_few, F.lit("too_few_fields")).when(first_bad.isNotNull(), F.lit("bad_field")).alias("reason"),
+        F.when(~too_few, first_bad).cast("int").alias("field"),
     )
+    return staged.select(*lines.columns, F.inline(F.array(verdict)))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -76,26 +95,26 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def ingest_valid(lines: DataFrame) -> DataFrame:
     """Lenient ingest: every accepted line of every file."""
-    return accepted_lines(parse_report_lines(lines))
+    return accepted_lines(parse_report_lines(spread(lines)))
 
 
 def ingest_strict(lines: DataFrame) -> DataFrame:
     """Strict ingest: a file with any rejected line yields no rows at all."""
-    parsed = parse_report_lines(lines)
+    parsed = parse_report_lines(spread(lines))
     failed_files = parsed.where(F.col("reason").isNotNull()).select("drop_file").distinct()
     return accepted_lines(parsed).join(failed_files, "drop_file", "left_anti")
 
 
 def ingest_with_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Writes rejected lines to ``quarantine_path`` (Parquet, replaced) and returns accepted reports."""
-    parsed = parse_report_lines(lines)
+    parsed = parse_report_lines(spread(lines))
     quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
     return accepted_lines(parsed)
 
 
 def file_validation_summary(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, accepted, rejected by reason, and whether strict ingest accepts it."""
-    parsed = parse_report_lines(lines)
+    parsed = parse_report_lines(spread(lines))
     summary = parsed.groupBy("drop_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
@@ -111,7 +130,7 @@ def ingest_report_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_report_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(parse_report_lines(read_report_lines(spark, tables_dir)))
+    return quarantine(parse_report_lines(spread(read_report_lines(spark, tables_dir))))
 
 
 def file_validation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
