@@ -8,6 +8,8 @@ from roadpulse.schemas import REPORT_SCHEMA
 def reports_from_csv(spark: SparkSession, text: str) -> DataFrame:
     rows = []
     for line in text.strip().splitlines():
+        if not line.strip():
+            continue
         vals = [int(v) if v != "" else None for v in line.split(",")]
         rows.append(tuple(vals))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
