@@ -99,21 +99,57 @@ def position_stop_alerts(reports: DataFrame, n: int = 4) -> DataFrame:
 
     Per (vid, xway, dir) reports are ordered by time, then pos, seg, spd and
     lane with nulls first; speed and time steps are not tested.
+
+    Skew-safe form: reports collapse to cells (time, pos, seg) with a count
+    (rows of one cell are adjacent in that order). At one time a run can only
+    enter through the first cell and leave through the last one, so cells
+    strictly inside a time give ``count - n + 1`` alerts on their own, and
+    only each time's first and last cell (at most two per second of event
+    time) go through the ordered window that stitches runs across times.
+    A key shared by many devices therefore never puts its rows into one
+    window partition.
     """
     keys = ["vid", "xway", "dir"]
-    w = Window.partitionBy(*keys).orderBy(
-        F.col("time").asc_nulls_first(), F.col("pos").asc_nulls_first(), F.col("seg").asc_nulls_first(),
-        F.col("spd").asc_nulls_first(), F.col("lane").asc_nulls_first(),
+    cells = reports.groupBy(*keys, "time", "pos", "seg").agg(F.count(F.lit(1)).alias("c"))
+    place = F.struct("pos", "seg")
+    ends = cells.groupBy(*keys, "time").agg(
+        F.min(place).alias("first_cell"), F.max(place).alias("last_cell"), F.count(F.lit(1)).alias("cells")
     )
-    same = F.lit(True)
-    for i in range(1, n):
-        same = same & (F.lag("seg", i).over(w) == F.col("seg")) & (F.lag("pos", i).over(w) == F.col("pos"))
-    flagged = reports.select(*keys, "time", "pos", "seg", "spd", "lane").withColumn("full_window", same).withColumn(
-        "time1", F.lag("time", n - 1).over(w)
+    tagged = cells.join(ends, keys + ["time"]).withColumn("cell", F.struct("pos", "seg"))
+    is_first = F.col("cell").eqNullSafe(F.col("first_cell"))
+    is_last = F.col("cell").eqNullSafe(F.col("last_cell"))
+
+    # Cells strictly inside their time: alerts lie within the cell.
+    inner = tagged.where(~is_first & ~is_last & (F.col("c") >= n)).select(
+        *keys, "time", "pos", "seg", F.explode(F.sequence(F.lit(1), F.col("c") - (n - 1))).alias("k")
+    ).select(F.col("time").alias("time1"), F.col("time").alias("time2"), "vid", "xway", "seg", "dir", "pos")
+
+    # First and last cells, in order: runs continue across times where (pos, seg) repeats.
+    edge = tagged.where(is_first | is_last).withColumn("rank", F.when(is_first, 0).otherwise(1))
+    w = Window.partitionBy(*keys).orderBy("time", "rank")
+    prev_cell = F.lag("cell").over(w)
+    edge = edge.withColumn("run_start", F.when(prev_cell.isNull() | ~prev_cell.eqNullSafe(F.col("cell")), 1).otherwise(0))
+    edge = edge.withColumn("run_no", F.sum("run_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wr = Window.partitionBy(*keys, "run_no").orderBy("time", "rank")
+    edge = edge.withColumn("start", F.sum("c").over(wr.rowsBetween(Window.unboundedPreceding, -1)))
+    edge = edge.withColumn("start", F.coalesce(F.col("start"), F.lit(0))).withColumn(
+        "total", F.sum("c").over(Window.partitionBy(*keys, "run_no"))
     )
-    return flagged.where(F.col("full_window")).select(
-        "time1", F.col("time").alias("time2"), "vid", "xway", "seg", "dir", "pos"
+    ahead = [(F.lead("time", i).over(wr), F.lead("start", i).over(wr)) for i in range(1, n)]
+    edge = edge.select(
+        "*", *[t.alias(f"t{i}") for i, (t, _) in enumerate(ahead, 1)], *[st.alias(f"s{i}") for i, (_, st) in enumerate(ahead, 1)]
     )
+    # One alert per report position p of the cell with p + n - 1 inside the run.
+    pos_in_run = edge.withColumn("q", F.explode(F.sequence(F.lit(0), F.col("c") - 1))).withColumn(
+        "p", F.col("start") + F.col("q")
+    ).where(F.col("p") + (n - 1) < F.col("total"))
+    target = F.col("p") + (n - 1)
+    time2 = F.when(target < F.col("start") + F.col("c"), F.col("time"))
+    for i in range(1, n):
+        nxt_start = F.col(f"s{i + 1}") if i + 1 < n else F.lit(None)
+        time2 = time2.when(F.col(f"s{i}").isNotNull() & (target >= F.col(f"s{i}")) & (nxt_start.isNull() | (target < nxt_start)), F.col(f"t{i}"))
+    crossing = pos_in_run.select(F.col("time").alias("time1"), time2.alias("time2"), "vid", "xway", "seg", "dir", "pos")
+    return inner.unionByName(crossing)
 
 
 POSITION_STOP_ALERTS_SQL = """

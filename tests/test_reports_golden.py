@@ -93,3 +93,40 @@ def test_position_stop_alerts_ignore_speed_and_spacing(spark):
     reports = reports_from_csv(spark, "0,7,5,0,1,0,1,100\n10,7,0,0,1,0,1,100\n50,7,9,0,1,0,1,100\n51,7,0,0,1,0,1,100")
     rows = position_stop_alerts(reports).collect()
     assert [(r.time1, r.time2) for r in rows] == [(0, 51)]
+
+
+def _brute_position_alerts(rows):
+    """Direct reading of the rule: sort each (vid, xway, dir) and test every window of four."""
+    out = []
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[1], r[3], r[5]), []).append(r)
+
+    def key(r):
+        return tuple((v is not None, v) for v in (r[0], r[7], r[6], r[2], r[4]))
+
+    for (vid, xway, d), rs in groups.items():
+        rs.sort(key=key)
+        for j in range(len(rs) - 3):
+            w = rs[j : j + 4]
+            if all(x[6] == w[0][6] and x[7] == w[0][7] for x in w):
+                out.append((w[0][0], w[3][0], vid, xway, w[0][6], d, w[0][7]))
+    return out
+
+
+def test_position_stop_alerts_with_a_crowded_shared_id(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for t in range(0, 300, 30):
+        for _ in range(rnd.randrange(1, 7)):
+            # Vehicle 0 stands for many devices: several reports per second, few positions.
+            pos = rnd.choice([100, 100, 200, 300])
+            rows.append((t, 0, rnd.choice([0, 5, None]), 1, rnd.choice([1, 2]), 0, pos // 100, pos))
+        rows.append((t, 7, 0, 1, 1, 1, 3, 300))
+    rows += rows[:5]
+    from roadpulse.schemas import REPORT_SCHEMA
+
+    df = spark.createDataFrame(rows, REPORT_SCHEMA)
+    assert_same_rows(spark_rows(position_stop_alerts(df)), _brute_position_alerts(rows))
