@@ -82,3 +82,19 @@ def maximal_runs(df: DataFrame, keys: Sequence[str], cadence: int = 30, min_repo
         "time2",
         (F.col("distinct_times") + F.when(F.col("joins_prev"), 1).otherwise(0)).cast("int").alias("reports"),
     ).where(F.col("reports") >= min_reports)
+
+
+def count_window(df: DataFrame, keys: Sequence[str], n: int = 4, order: Sequence[str] = ("time",)) -> DataFrame:
+    """Adds, per row, the first and last ``time`` and the row count of the key's last ``n`` rows.
+
+    The frame slides by one row; rows with fewer than ``n`` predecessors get
+    a short frame (``frame_rows`` < n). Prefer :func:`cadence_runs` for run
+    detection: it works on per-time reduced rows, while this frame sorts every
+    row of a key.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
+    return (
+        df.withColumn("frame_first", F.first("time").over(w))
+        .withColumn("frame_last", F.last("time").over(w))
+        .withColumn("frame_rows", F.count(F.lit(1)).over(w))
+    )

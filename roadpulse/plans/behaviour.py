@@ -9,7 +9,7 @@ Per vehicle three features are compared with everyone else:
   direction differs, per report.
 
 Each feature becomes a z-score against all vehicles (means and standard
-deviations are scalar subqueries, not joins), and a vehicle is abnormal when
+deviations come from one aggregate row, not a join), and a vehicle is abnormal when
 its largest absolute z-score exceeds ``z_limit``. The segment-minute means
 join on an equi-key; their count is bounded by segments times minutes.
 """
@@ -61,11 +61,15 @@ def driving_features(reports: DataFrame) -> DataFrame:
 def abnormal_driving_vehicles(reports: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """All vehicles with their features, z-scores, ``score`` (largest |z|) and ``abnormal`` flag."""
     features = driving_features(reports)
+    # One aggregate row holds every feature's mean and spread; it is a bounded
+    # single row, read once, so the per-vehicle rows are never joined to it.
+    moments = features.agg(
+        *[F.avg(n).alias(f"{n}_mean") for n in FEATURES], *[F.stddev_pop(n).alias(f"{n}_std") for n in FEATURES]
+    ).first()
     zs = []
     for name in FEATURES:
-        mean = features.select(F.avg(name)).scalar()
-        std = features.select(F.stddev_pop(name)).scalar()
-        z = F.when(std > 0, (F.col(name) - mean) / std).otherwise(F.lit(0.0))
+        mean, std = moments[f"{name}_mean"], moments[f"{name}_std"]
+        z = (F.col(name) - F.lit(mean)) / F.lit(std) if std else F.lit(0.0)
         zs.append(z.alias(f"{name}_z"))
     scored = features.select("*", *zs)
     score = F.greatest(*[F.abs(F.col(f"{n}_z")) for n in FEATURES])

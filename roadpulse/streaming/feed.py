@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.columns import event_time
+from roadpulse.streaming.operators import with_event_time, with_watermark
 from roadpulse.schemas import FEED_SCHEMA, REPORT_COLUMNS
 
 # Report time of the drain marker: the largest INT. It lifts the watermark past
@@ -117,7 +117,7 @@ def gate_feed(
 def read_on_time(spark: SparkSession, gate_dir: str, lateness_seconds: int = 1) -> DataFrame:
     """The gate's on-time rows as a stream with event time ``ts`` and its watermark."""
     rows = spark.readStream.schema(FEED_SCHEMA).parquet(f"{gate_dir.rstrip('/')}/ontime/epoch=*")
-    return rows.withColumn("ts", event_time("time")).withWatermark("ts", watermark_delay(lateness_seconds))
+    return with_watermark(with_event_time(rows), watermark_delay(lateness_seconds))
 
 
 def read_late(spark: SparkSession, gate_dir: str) -> DataFrame:

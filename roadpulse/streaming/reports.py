@@ -10,15 +10,12 @@ session, window or run can no longer change. Filters are wrapped by
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.columns import EPOCH_OFFSET_SECONDS, east, progress
+from roadpulse.functions.columns import east, progress
 from roadpulse.operators.filters import complete_crossings, over_average_speed, over_speed
 from roadpulse.operators.sessions import with_average_speed, with_travel
 from roadpulse.schemas import ACCIDENT_COLUMNS, AVERAGE_SPEED_FINE_COLUMNS, REPORT_COLUMNS, SPEED_FINE_COLUMNS, STOP_KEY
 from roadpulse.streaming.feed import above_watermark, reports_only
-
-
-def _report_seconds(ts_col) -> F.Column:
-    return (F.unix_seconds(ts_col) - F.lit(EPOCH_OFFSET_SECONDS)).cast("int")
+from roadpulse.streaming.operators import cadence_runs_stream, report_seconds, sessionize
 
 
 def speed_fines_stream(feed: DataFrame, limit: int = 90) -> DataFrame:
@@ -37,8 +34,8 @@ def average_speed_fines_stream(
     """
     rows = reports_only(rows).where(above_watermark((F.col("seg") >= lo) & (F.col("seg") <= hi)))
     ends = F.struct("time", progress().alias("progress"), "pos", "seg", "dir")
-    sessions = rows.groupBy("vid", "xway", east("dir").alias("east"), F.session_window("ts", f"{gap} seconds")).agg(
-        F.min(ends).alias("first"), F.max(ends).alias("last")
+    sessions = sessionize(
+        rows, ["vid", "xway", east("dir").alias("east")], gap, [F.min(ends).alias("first"), F.max(ends).alias("last")]
     )
     flat = sessions.select(
         F.col("first.time").alias("time1"), F.col("last.time").alias("time2"), "vid", "xway",
@@ -58,16 +55,7 @@ def accident_alerts_stream(rows: DataFrame, n: int = 4, cadence: int = 30) -> Da
     times (repeats kept, so a repeat breaks a run) is searched for starts.
     """
     rows = reports_only(rows).where(above_watermark(F.col("spd") == 0))
-    win = F.window("ts", f"{n * cadence} seconds", f"{cadence} seconds")
-    lists = rows.groupBy(*STOP_KEY, win.alias("w")).agg(F.sort_array(F.collect_list("time")).alias("a"))
-    span = (n - 1) * cadence
-    starts = F.expr(
-        "filter(transform(sequence(0, size(a) - 1), i -> "
-        f"IF(a[i] >= ws AND a[i] < ws + {cadence} AND slice(a, i + 1, {n}) = sequence(a[i], a[i] + {span}, {cadence}),"
-        " a[i], NULL)), x -> x IS NOT NULL)"
-    )
-    found = lists.withColumn("ws", _report_seconds(F.col("w.start"))).withColumn("time1", F.explode(starts))
-    return found.withColumn("time2", F.col("time1") + span).select(*ACCIDENT_COLUMNS)
+    return cadence_runs_stream(rows, STOP_KEY, n, cadence).select(*ACCIDENT_COLUMNS)
 
 
 def segment_minute_stats_stream(rows: DataFrame) -> DataFrame:
@@ -78,7 +66,7 @@ def segment_minute_stats_stream(rows: DataFrame) -> DataFrame:
         F.size(F.collect_set("vid")).cast("long").alias("vehicles"),
         F.avg("spd").alias("mean_spd"),
     )
-    minute = (_report_seconds(F.col("w.start")) / 60).cast("int")
+    minute = (report_seconds(F.col("w.start")) / 60).cast("int")
     return stats.select("xway", "east", "seg", minute.alias("minute"), "reports", "vehicles", "mean_spd")
 
 
@@ -93,7 +81,7 @@ def speed_fines_per_5min_stream(rows: DataFrame, limit: int = 90) -> DataFrame:
     counts = rows.groupBy("xway", F.window("ts", "300 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("fines"), F.size(F.collect_set("vid")).cast("long").alias("vehicles")
     )
-    return counts.select("xway", _report_seconds(F.col("w.start")).alias("window_start"), "fines", "vehicles")
+    return counts.select("xway", report_seconds(F.col("w.start")).alias("window_start"), "fines", "vehicles")
 
 
 def distinct_vehicles_per_minute_stream_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -102,7 +90,7 @@ def distinct_vehicles_per_minute_stream_approx(rows: DataFrame, rsd: float = 0.0
     est = rows.groupBy("xway", F.window("ts", "60 seconds").alias("w")).agg(
         F.approx_count_distinct("vid", rsd).cast("double").alias("vehicles_approx")
     )
-    return est.select("xway", (_report_seconds(F.col("w.start")) / 60).cast("int").alias("minute"), "vehicles_approx")
+    return est.select("xway", (report_seconds(F.col("w.start")) / 60).cast("int").alias("minute"), "vehicles_approx")
 
 
 def dedupe_reports_stream(rows: DataFrame) -> DataFrame:
