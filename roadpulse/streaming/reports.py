@@ -94,12 +94,13 @@ def distinct_vehicles_per_minute_stream_approx(rows: DataFrame, rsd: float = 0.0
 
 
 def dedupe_reports_stream(rows: DataFrame) -> DataFrame:
-    """Each distinct on-time report once, at its first arrival.
+    """Each distinct on-time report once, with the first arrival among its copies.
 
-    The deduplication state is keyed by the whole report plus its event
-    time, so it is evicted as the watermark passes: a copy arriving after
-    that would be late and is already dropped.
+    An aggregate keyed by the whole report and its event time keeps the
+    earliest ``arrived_at``; it is emitted once the watermark passes the
+    report's time, after which any further copy would be late. State is thus
+    bounded by event time, and copies landing in one micro-batch still
+    resolve to the earliest arrival.
     """
-    return reports_only(rows).dropDuplicates(REPORT_COLUMNS + ["ts"]).select(
-        *REPORT_COLUMNS, F.col("arrived_at").alias("first_arrived_at")
-    )
+    firsts = reports_only(rows).groupBy(*REPORT_COLUMNS, "ts").agg(F.min("arrived_at").alias("first_arrived_at"))
+    return firsts.select(*REPORT_COLUMNS, "first_arrived_at")

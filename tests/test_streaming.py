@@ -122,3 +122,10 @@ def test_segment_minutes_emit_once_with_exact_distinct(spark, scratch_dir):
     drain(spark, f"{scratch_dir}/landing")
     rows = run(spark, scratch_dir, sr.segment_minute_stats_stream).where(F.col("minute") == 0).collect()
     assert [(r.reports, r.vehicles, r.mean_spd) for r in rows] == [(3, 2, 40.0)]
+
+
+def test_dedupe_keeps_first_arrival_even_within_one_batch(spark, scratch_dir):
+    land(f"{scratch_dir}/landing", [[stop(100), stop(100)], [stop(100), stop(130, 2)], [(1000, 9, 50, 1, 100)]])
+    drain(spark, f"{scratch_dir}/landing")
+    rows = run(spark, scratch_dir, sr.dedupe_reports_stream).where(F.col("vid") == 1).collect()
+    assert len(rows) == 1 and rows[0].first_arrived_at.replace(tzinfo=None) == BASE.tz_localize(None).to_pydatetime()
