@@ -130,3 +130,13 @@ def test_position_stop_alerts_with_a_crowded_shared_id(spark):
 
     df = spark.createDataFrame(rows, REPORT_SCHEMA)
     assert_same_rows(spark_rows(position_stop_alerts(df)), _brute_position_alerts(rows))
+
+
+def test_count_window_frames(spark):
+    from roadpulse.operators.runs import count_window
+
+    reports = reports_from_csv(spark, "0,1,0,0,1,0,1,5\n30,1,0,0,1,0,1,5\n60,1,0,0,1,0,1,5\n90,1,0,0,1,0,1,5\n150,1,0,0,1,0,1,5")
+    rows = count_window(reports, ["vid"], 4).orderBy("time").collect()
+    assert [(r.frame_first, r.frame_last, r.frame_rows) for r in rows] == [
+        (0, 0, 1), (0, 30, 2), (0, 60, 3), (0, 90, 4), (30, 150, 4),
+    ]
