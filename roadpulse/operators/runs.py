@@ -34,6 +34,11 @@ def cadence_runs(df: DataFrame, keys: Sequence[str], n: int = 4, cadence: int =
     """
     if n < 2:
         raise ValueError("cadence_runs needs n >= 2")
+    if df.isStreaming:
+        # lag/lead are not available on streams; the event-time form needs ``ts`` and a watermark.
+        from roadpulse.streaming.operators import cadence_runs_stream
+
+        return cadence_runs_stream(df, keys, n, cadence)
     w = Window.partitionBy(*keys).orderBy("time")
     t = F.col("time").cast("long")
     cond = F.lit(True)
