@@ -63,7 +63,9 @@ def test_disorder_within_lateness_follows_event_time(spark, scratch_dir):
 
 
 def test_timestamp_tie_across_arrivals_keeps_one_session(spark, scratch_dir):
-    zone = lambda t, vid, seg, pos: (t, vid, 70, seg, pos)
+    def zone(t, vid, seg, pos):
+        return (t, vid, 70, seg, pos)
+
     land(
         f"{scratch_dir}/landing",
         [[zone(100, 1, 52, 275000), zone(130, 2, 52, 275000)], [zone(130, 1, 56, 296000)], [(1000, 9, 50, 10, 5)]],
