@@ -6,7 +6,7 @@ time) or on per-segment minute rows, so no window partition grows with the
 number of devices behind one shared vehicle id.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import east, mph, progress
@@ -256,18 +256,41 @@ def trip_od_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------- consecutive-report checks
+def _nullable_byte(c: str) -> Column:
+    """A nullable byte as 0 (null) or value + 129, so nulls stay distinct and lowest."""
+    return F.coalesce(F.col(c).cast("long") + 129, F.lit(0))
+
+
 def unambiguous_reports(reports: DataFrame) -> DataFrame:
     """Per (vid, xway, time), the report when the vehicle sent exactly one distinct report then.
 
     Copies of one report count once; a shared id reporting two different
-    reports at one time drops that time. Comparing the smallest and largest
-    whole report (nulls equal) avoids a distinct aggregation.
+    reports at one time drops that time. All rows of a group are one report
+    exactly when each of two packed longs, (pos, seg, dir) and (spd, lane)
+    with nulls kept distinct, is constant across the group; min and max of
+    longs keep this a hash aggregate.
     """
-    rest = ["spd", "lane", "dir", "seg", "pos"]
-    body = F.struct(*rest)
-    grouped = reports.groupBy("vid", "xway", "time").agg(F.min(body).alias("lo"), F.max(body).alias("hi"))
-    return grouped.where(F.col("lo").eqNullSafe(F.col("hi"))).select(
-        "vid", "xway", "time", *[F.col(f"lo.{c}").alias(c) for c in rest]
+    place = (F.col("pos").cast("long") + 2**31) * 65536 + (F.col("seg").cast("long") + 128) * 256 + (
+        F.col("dir").cast("long") + 128
+    )
+    speed_lane = _nullable_byte("spd") * 512 + _nullable_byte("lane")
+    grouped = reports.groupBy("vid", "xway", "time").agg(
+        F.min(place).alias("p_lo"), F.max(place).alias("p_hi"),
+        F.min(speed_lane).alias("s_lo"), F.max(speed_lane).alias("s_hi"),
+    )
+    one = grouped.where((F.col("p_lo") == F.col("p_hi")) & (F.col("s_lo") == F.col("s_hi")))
+
+    def byte(code: Column) -> Column:
+        return F.when(code > 0, code - 129).cast("tinyint")
+
+    p = F.col("p_lo")
+    return one.select(
+        "vid", "xway", "time",
+        byte(F.floor(F.col("s_lo") / 512)).alias("spd"),
+        byte(F.pmod(F.col("s_lo"), F.lit(512))).alias("lane"),
+        (F.pmod(p, F.lit(256)) - 128).cast("tinyint").alias("dir"),
+        (F.pmod(F.floor(p / 256), F.lit(256)) - 128).cast("tinyint").alias("seg"),
+        (F.floor(p / 65536) - 2**31).cast("int").alias("pos"),
     )
 
 

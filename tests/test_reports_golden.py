@@ -140,3 +140,28 @@ def test_count_window_frames(spark):
     assert [(r.frame_first, r.frame_last, r.frame_rows) for r in rows] == [
         (0, 0, 1), (0, 30, 2), (0, 60, 3), (0, 90, 4), (30, 150, 4),
     ]
+
+
+def test_wrong_way_and_jumps_use_unambiguous_reports(spark):
+    from roadpulse.plans.traffic import implausible_jumps, wrong_way_moves
+
+    reports = reports_from_csv(
+        spark,
+        "\n".join(
+            [
+                "0,1,50,0,1,0,10,53000",
+                "30,1,50,0,1,0,10,52900",  # eastbound, moved back: wrong way
+                "30,1,50,0,1,0,10,52900",  # a copy counts once
+                "60,1,50,0,1,0,10,60000",  # 7100 m in 30 s: implausible
+                "0,2,50,0,1,1,10,53000",
+                "30,2,50,0,1,1,10,53100",  # westbound, moved east: wrong way
+                "60,2,50,0,1,1,10,53300",
+                "60,2,,0,1,1,10,53300",  # a different report at 60: the time is dropped
+                "90,2,50,0,1,1,10,53400",
+            ]
+        ),
+    )
+    moves = sorted((r.vid, r.time1, r.time2) for r in wrong_way_moves(reports).collect())
+    assert moves == [(1, 0, 30), (2, 0, 30)]
+    jumps = sorted((r.vid, r.time1, r.time2) for r in implausible_jumps(reports).collect())
+    assert jumps == [(1, 30, 60)]
