@@ -13,7 +13,7 @@ from roadpulse.plans.accidents import ACCIDENT_ALERTS_SQL, accident_alerts
 from roadpulse.plans.fines import AVERAGE_SPEED_FINES_SQL, average_speed_fines, speed_fines
 from roadpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from roadpulse.session import run_dir
-from roadpulse.sources.ingest import accepted_lines, parse_report_lines, spread
+from roadpulse.sources.ingest import PARSED_REPORT_LINES_SQL, accepted_lines, parse_report_lines, spread
 from roadpulse.sources.sinks import write_report
 from roadpulse.sources.tables import read_report_lines, read_reports
 
@@ -156,3 +156,60 @@ FINES_BY_HIGHWAY_SQL = (
     " COALESCE(c.n, 0) AS accident_alerts FROM x LEFT JOIN s ON x.xway = s.xway LEFT JOIN a ON x.xway = a.xway"
     " LEFT JOIN c ON x.xway = c.xway"
 )
+
+
+RUN_REPORTS_FILES_SQL = (
+    "WITH p AS (" + PARSED_REPORT_LINES_SQL + "),"
+    """
+files AS (SELECT drop_file, COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM p GROUP BY drop_file),
+r AS (SELECT p.drop_file, time, vid, spd, xway, lane, dir, seg, pos
+      FROM p JOIN files ON p.drop_file = files.drop_file WHERE files.rejected = 0),
+sf AS (SELECT drop_file, COUNT(*) AS n FROM r WHERE spd > 90 GROUP BY drop_file),
+zone AS (
+  SELECT drop_file, time, vid, xway, dir, seg, pos, (dir = 0) AS east,
+         CASE WHEN dir = 0 THEN pos ELSE -pos END AS progress
+  FROM r WHERE seg BETWEEN 52 AND 56
+), flagged AS (
+  SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > 30 THEN 1 ELSE 0 END AS starts
+  FROM zone WINDOW w AS (PARTITION BY drop_file, vid, xway, east ORDER BY time)
+), numbered AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY drop_file, vid, xway, east ORDER BY time
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM flagged
+), ranked AS (
+  SELECT *,
+    ROW_NUMBER() OVER (PARTITION BY drop_file, vid, xway, east, session_no
+                       ORDER BY time, progress, pos, seg, dir) AS rn_first,
+    ROW_NUMBER() OVER (PARTITION BY drop_file, vid, xway, east, session_no
+                       ORDER BY time DESC, progress DESC, pos DESC, seg DESC, dir DESC) AS rn_last
+  FROM numbered
+), sessions AS (
+  SELECT f.drop_file, f.time AS time1, l.time AS time2, f.pos AS pos1, l.pos AS pos2, f.seg AS seg1, l.seg AS seg2,
+         f.east
+  FROM ranked f JOIN ranked l
+    ON f.drop_file = l.drop_file AND f.vid = l.vid AND f.xway = l.xway AND f.east = l.east
+   AND f.session_no = l.session_no
+  WHERE f.rn_first = 1 AND l.rn_last = 1
+), af AS (
+  SELECT drop_file, COUNT(*) AS n FROM sessions
+  WHERE seg1 = CASE WHEN east THEN 52 ELSE 56 END AND seg2 = CASE WHEN east THEN 56 ELSE 52 END
+    AND time1 >= 0 AND time2 > time1
+    AND CAST(CASE WHEN east THEN pos2 - pos1 ELSE pos1 - pos2 END AS DOUBLE) * 2.23694e0
+        / CAST(time2 - time1 AS DOUBLE) > 60
+  GROUP BY drop_file
+), stops AS (SELECT drop_file, vid, xway, dir, seg, pos, time FROM r WHERE spd = 0),
+seq AS (
+  SELECT *, lead(time, 1) OVER w AS n1, lead(time, 2) OVER w AS n2, lead(time, 3) OVER w AS n3
+  FROM stops WINDOW w AS (PARTITION BY drop_file, vid, xway, dir, seg, pos ORDER BY time)
+), ac AS (
+  SELECT drop_file, COUNT(*) AS n FROM seq WHERE n1 = time + 30 AND n2 = time + 60 AND n3 = time + 90
+  GROUP BY drop_file
+)
+SELECT files.drop_file, CASE WHEN rejected = 0 THEN 'ok' ELSE 'failed' END AS status,
+       CASE WHEN rejected = 0 THEN COALESCE(sf.n, 0) END AS speed_fines,
+       CASE WHEN rejected = 0 THEN COALESCE(af.n, 0) END AS average_speed_fines,
+       CASE WHEN rejected = 0 THEN COALESCE(ac.n, 0) END AS accidents
+FROM files LEFT JOIN sf ON files.drop_file = sf.drop_file LEFT JOIN af ON files.drop_file = af.drop_file
+LEFT JOIN ac ON files.drop_file = ac.drop_file
+"""
+)

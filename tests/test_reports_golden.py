@@ -165,3 +165,20 @@ def test_wrong_way_and_jumps_use_unambiguous_reports(spark):
     assert moves == [(1, 0, 30), (2, 0, 30)]
     jumps = sorted((r.vid, r.time1, r.time2) for r in implausible_jumps(reports).collect())
     assert jumps == [(1, 30, 60)]
+
+
+def test_segment_stop_pairs_overlaps(spark):
+    from roadpulse.plans.accidents import segment_stop_pairs
+
+    def stops(vid, pos, times, seg=4, d=0):
+        return [f"{t},{vid},0,0,1,{d},{seg},{pos}" for t in times]
+
+    text = "\n".join(
+        stops(1, 21200, range(0, 181, 30))  # alerts 0-90 .. 90-180
+        + stops(2, 21300, range(180, 301, 30))  # alerts 180-270 .. 210-300: touches vehicle 1 at 180
+        + stops(3, 21400, range(400, 491, 30))  # alone in time
+        + stops(4, 21500, range(0, 91, 30), seg=5)  # other segment
+        + stops(5, 21600, range(60, 151, 30), d=1)  # other direction
+    )
+    rows = sorted(tuple(r) for r in segment_stop_pairs(accident_alerts(reports_from_csv(spark, text))).collect())
+    assert rows == [(0, 0, 4, 1, 2, 180, 180)]

@@ -31,7 +31,7 @@ CASES = [
 ] + [
     ("sources.ingest", n)
     for n in ["ingest_report_lines", "ingest_valid_report_lines", "quarantine_report_lines", "file_validation_summary"]
-] + [("plans.jobs", "fines_by_highway"), ("plans.incidents", "incident_clusters"), ("plans.incidents", "jam_extents")]
+] + [("plans.jobs", "fines_by_highway"), ("plans.jobs", "run_reports_files"), ("plans.incidents", "incident_clusters"), ("plans.incidents", "jam_extents")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
