@@ -110,14 +110,13 @@ def position_stop_alerts(reports: DataFrame, n: int = 4) -> DataFrame:
     window partition.
     """
     keys = ["vid", "xway", "dir"]
-    cells = reports.groupBy(*keys, "time", "pos", "seg").agg(F.count(F.lit(1)).alias("c"))
-    place = F.struct("pos", "seg")
-    ends = cells.groupBy(*keys, "time").agg(
-        F.min(place).alias("first_cell"), F.max(place).alias("last_cell"), F.count(F.lit(1)).alias("cells")
-    )
-    tagged = cells.join(ends, keys + ["time"]).withColumn("cell", F.struct("pos", "seg"))
-    is_first = F.col("cell").eqNullSafe(F.col("first_cell"))
-    is_last = F.col("cell").eqNullSafe(F.col("last_cell"))
+    # (pos, seg) packed into one order-preserving long, so the per-time ends stay a hash aggregate.
+    cell = (F.col("pos").cast("long") + 2**31) * 256 + (F.col("seg").cast("long") + 128)
+    cells = reports.groupBy(*keys, "time", "pos", "seg").agg(F.count(F.lit(1)).alias("c")).withColumn("cell", cell)
+    ends = cells.groupBy(*keys, "time").agg(F.min("cell").alias("first_cell"), F.max("cell").alias("last_cell"))
+    tagged = cells.join(ends, keys + ["time"])
+    is_first = F.col("cell") == F.col("first_cell")
+    is_last = F.col("cell") == F.col("last_cell")
 
     # Cells strictly inside their time: alerts lie within the cell.
     inner = tagged.where(~is_first & ~is_last & (F.col("c") >= n)).select(
@@ -128,7 +127,7 @@ def position_stop_alerts(reports: DataFrame, n: int = 4) -> DataFrame:
     edge = tagged.where(is_first | is_last).withColumn("rank", F.when(is_first, 0).otherwise(1))
     w = Window.partitionBy(*keys).orderBy("time", "rank")
     prev_cell = F.lag("cell").over(w)
-    edge = edge.withColumn("run_start", F.when(prev_cell.isNull() | ~prev_cell.eqNullSafe(F.col("cell")), 1).otherwise(0))
+    edge = edge.withColumn("run_start", F.when(prev_cell.isNull() | (prev_cell != F.col("cell")), 1).otherwise(0))
     edge = edge.withColumn("run_no", F.sum("run_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     wr = Window.partitionBy(*keys, "run_no").orderBy("time", "rank")
     edge = edge.withColumn("start", F.sum("c").over(wr.rowsBetween(Window.unboundedPreceding, -1)))
