@@ -131,3 +131,28 @@ def test_dedupe_keeps_first_arrival_even_within_one_batch(spark, scratch_dir):
     drain(spark, f"{scratch_dir}/landing")
     rows = run(spark, scratch_dir, sr.dedupe_reports_stream).where(F.col("vid") == 1).collect()
     assert len(rows) == 1 and rows[0].first_arrived_at.replace(tzinfo=None) == BASE.tz_localize(None).to_pydatetime()
+
+
+def test_keyed_tables_are_unchanged_by_a_replay(spark, scratch_dir):
+    from roadpulse.streaming.feed import read_feed
+    from roadpulse.streaming.tables import merge_alerts, read_alert_table, read_latest_positions, upsert_latest_positions
+
+    land(f"{scratch_dir}/landing", [[stop(t) for t in (0, 30)], [stop(t) for t in (60, 90, 120)], [(400, 2, 50, 3, 9)]])
+    drain(spark, f"{scratch_dir}/landing")
+    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate", f"{scratch_dir}/ck/gate")
+    snapshots = []
+    for attempt in range(2):
+        # The second pass replays every arrival from a fresh checkpoint into the same tables.
+        alerts = sr.accident_alerts_stream(read_on_time(spark, f"{scratch_dir}/gate"))
+        merge_alerts(spark, alerts, f"{scratch_dir}/alerts", f"{scratch_dir}/ck/alerts-{attempt}")
+        feed = read_feed(spark, f"{scratch_dir}/landing")
+        upsert_latest_positions(spark, feed.where(feed.time < 10**6), f"{scratch_dir}/latest", f"{scratch_dir}/ck/latest-{attempt}")
+        snapshots.append(
+            (
+                sorted(tuple(r) for r in read_alert_table(spark, f"{scratch_dir}/alerts").collect()),
+                sorted(tuple(r) for r in read_latest_positions(spark, f"{scratch_dir}/latest").collect()),
+            )
+        )
+    assert snapshots[0] == snapshots[1]
+    assert [(r[0], r[1]) for r in snapshots[0][0]] == [(0, 90), (30, 120)]
+    assert {r[1]: r[0] for r in snapshots[0][1]} == {1: 120, 2: 400}
