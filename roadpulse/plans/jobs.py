@@ -29,15 +29,27 @@ def three_reports(reports: DataFrame, by: list[str] = ()) -> dict[str, DataFrame
     }
 
 
+def report_inputs(reports: DataFrame) -> DataFrame:
+    """The only rows the three reports can use: speeding, in the zone, or stopped.
+
+    Every report filters to one of these first, so the union is exact input
+    for all three and is a small fraction of the table.
+    """
+    return reports.where(
+        (F.col("spd") > 90) | ((F.col("seg") >= 52) & (F.col("seg") <= 56)) | (F.col("spd") == 0)
+    )
+
+
 def run_reports(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame:
     """Computes the three reports from one read of ``reports`` and writes each as headerless CSV.
 
-    The input is projected to the report columns and persisted (memory, then
-    disk) so the three writes share one scan; lost blocks are recomputed from
-    the scan. Each output replaces what was at ``out_dir/<report>``. Returns
+    One scan keeps only the rows any report can use (:func:`report_inputs`)
+    and persists them (memory, then disk), so the three writes share that
+    scan without caching the whole table; lost blocks are recomputed from the
+    scan. Each output replaces what was at ``out_dir/<report>``. Returns
     (report, rows) with the rows counted from the written files.
     """
-    shared = reports.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = report_inputs(reports.select(*REPORT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = []
         for name, df in three_reports(shared).items():
@@ -63,11 +75,15 @@ def run_reports_per_file(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     run, replacing earlier output. Returns per file its status and the three
     row counts (null for a failed run).
     """
-    parsed = parse_report_lines(spread(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_report_lines(spread(lines))
+    # Two reads of the raw lines: one for every file's verdict (one row per file, kept),
+    # one for the accepted rows the reports can use (a small share of the lines, kept).
+    status = parsed.groupBy("drop_file").agg(F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    status = status.persist(StorageLevel.MEMORY_AND_DISK)
+    failed = status.where(F.col("rejected") > 0).select("drop_file")
+    reports = report_inputs(accepted_lines(parsed)).join(failed, "drop_file", "left_anti")
+    reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        status = parsed.groupBy("drop_file").agg(F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-        failed = status.where(F.col("rejected") > 0).select("drop_file")
-        reports = accepted_lines(parsed).join(failed, "drop_file", "left_anti")
         counted = status.select("drop_file", F.when(F.col("rejected") == 0, "ok").otherwise("failed").alias("status"))
         for name, df in three_reports(reports, by=["drop_file"]).items():
             path = f"{out_dir.rstrip('/')}/{name}.csv"
@@ -93,7 +109,8 @@ def run_reports_per_file(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         result.write.mode("overwrite").parquet(summary_path)
         return spark.read.parquet(summary_path)
     finally:
-        parsed.unpersist()
+        reports.unpersist()
+        status.unpersist()
 
 
 def run_reports_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
