@@ -32,17 +32,17 @@ def endpoint_code(progress_col: str = "progress", seg_col: str = "seg", dir_col:
     p = F.col(progress_col).cast("long") + F.lit(_PROGRESS_BIAS)
     seg = F.col(seg_col).cast("long") + 128
     d = F.col(dir_col).cast("long") + 128
-    return p * 65536 + seg * 256 + d
+    return F.shiftleft(p, 16).bitwiseOR(F.shiftleft(seg, 8)).bitwiseOR(d)
 
 
 def _decode(code: Column, time: Column) -> Column:
-    progress = F.floor(code / 65536) - F.lit(_PROGRESS_BIAS)
+    progress = F.shiftright(code, 16) - F.lit(_PROGRESS_BIAS)
     return F.struct(
         time.alias("time"),
         progress.alias("progress"),
         F.when(F.col("east"), progress).otherwise(-progress).cast("int").alias("pos"),
-        (F.pmod(F.floor(code / 256), F.lit(256)) - 128).cast("tinyint").alias("seg"),
-        (F.pmod(code, F.lit(256)) - 128).cast("tinyint").alias("dir"),
+        (F.shiftright(code, 8).bitwiseAND(255) - 128).cast("tinyint").alias("seg"),
+        (code.bitwiseAND(255) - 128).cast("tinyint").alias("dir"),
     )
 
 

@@ -31,6 +31,7 @@ from roadpulse.operators.filters import (
 from roadpulse.operators.sessions import session_endpoints, with_average_speed, with_travel
 from roadpulse.operators.setops import union_all
 from roadpulse.schemas import AVERAGE_SPEED_FINE_COLUMNS, SESSION_COLUMNS, SPEED_FINE_COLUMNS
+from roadpulse.sources.ingest import spread
 from roadpulse.sources.tables import read_reports
 
 SESSION_KEYS = ["vid", "xway", "east"]
@@ -176,7 +177,8 @@ def average_speed_fines_all_zones(
     """
     last_lo = segments - width
     seg = F.col("seg").cast("int")
-    zoned = reports.where((F.col("seg") >= 0) & (F.col("seg") < segments)).withColumn(
+    # Each report feeds up to ``width`` zones, so spread a coarse scan before the copies are made.
+    zoned = spread(reports.where((F.col("seg") >= 0) & (F.col("seg") < segments))).withColumn(
         "zone_lo",
         F.explode(F.sequence(F.greatest(seg - (width - 1), F.lit(0)), F.least(seg, F.lit(last_lo)))),
     )
