@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.session import shared_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Labels every vertex with the smallest vertex id of its component.
 
     ``vertices`` has an orderable ``id`` column (a struct works); ``edges``
@@ -26,7 +26,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).dropDuplicates().checkpoint()
     labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         via = spread.select(F.col("id").alias("via_id"), F.col("label").alias("via_label"))
@@ -42,4 +42,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected_components did not converge in {max_rounds} rounds")
