@@ -58,6 +58,23 @@ def _words(text: str) -> list[str]:
     return re.sub(r"[\W_]+", " ", text.lower()).split()
 
 
+def _needed_words(templates: list[list[str]], least: float) -> list[str]:
+    """Words of which every passage that matches a template holds at least one.
+
+    A match lacks at most a certain number of the template's bigrams. So the words are chosen, long ones
+    first, until each template has more bigrams than that with one of them.
+    """
+    chosen: set[str] = set()
+    for words in templates:
+        pairs = list(zip(words, words[1:], strict=False))
+        missing = int(len(pairs) * (1 - least / (2 - least)) + 1e-9)
+        for word in sorted(sorted(set(words), reverse=True), key=lambda w: (w not in chosen, -len(w))):
+            if len({p for p in pairs if chosen & {*p}}) > missing:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
 def _dice(words: Column, template: list[str], least: float) -> Column:
     """The coefficient, or null where the numbers of words rule out ``least``."""
     own = [" ".join(pair) for pair in zip(template, template[1:], strict=False)]
@@ -78,11 +95,12 @@ def licences(
     low, high = min(sizes) * least / (2 - least) + 1, max(sizes) * (2 - least) / least + 1
     plain = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}\n]++", " ")
     rows = docs.select(F.col(id_col).alias("doc_id"), plain.alias("plain"))
+    needed = F.concat(F.lit(" "), "plain", F.lit(" ")).rlike(rf"[\n ](?:{'|'.join(_needed_words([_words(text) for _, text in templates], least))})[\n ]")
     passages = lambda between: F.transform(F.split("plain", between, -1), lambda p: F.split(F.trim(F.translate(p, "\n", " ")), " +", -1))
     paragraphs = F.when(F.col("plain").rlike(r"\n *\n"), passages(r"\n *\n"))
     whole = F.array(F.split(F.trim(F.translate("plain", "\n", " ")), " +", -1))
     both = F.concat(passages("\n"), F.coalesce(paragraphs, whole))
-    rows = rows.select("doc_id", F.filter(both, lambda w: F.size(w).between(low, high)).alias("fitting"))
+    rows = rows.select("doc_id", F.when(needed, F.filter(both, lambda w: F.size(w).between(low, high))).otherwise(F.array().cast("array<array<string>>")).alias("fitting"))
     found = lambda words: F.array(
         *(F.struct(_dice(words, _words(text), least).alias("dice"), F.lit(name).alias("name")) for name, text in templates)
     )
