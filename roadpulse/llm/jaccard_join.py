@@ -35,7 +35,11 @@ COMMON_MAX = 1 << 20
 _SEEN_TOGETHER = 3
 _OTHER_ORDERS = (np.uint64(0x51AFD7ED558CCD1), np.uint64(0x2545F4914F6CDD1D))
 
-_DOCS = "row_key long, doc_id {id_type}, set_id long, size int, token long, docs int"
+#: Bits that tell of each set which hashes of its tokens are odd in number. Two sets differ in at least as many
+#: tokens as in bits, so most candidates fall before their sets are fetched.
+_PARITY_BITS = 1024
+
+_DOCS = "row_key long, doc_id {id_type}, set_id long, size int, parity binary, token long, docs int"
 _POSTINGS = "token long, set_id long, size int, place int"
 
 
@@ -47,6 +51,15 @@ def _set_ids(sets: Shingles) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[sets.starts[1:]] - sums[sets.starts[:-1]] + sizes), np.uint64(0))
 
 
+def _parities(sets: Shingles) -> pa.Array:
+    n = len(sets.starts) - 1
+    text = np.repeat(np.arange(n), np.diff(sets.starts))
+    odd = np.bincount(text * _PARITY_BITS + (sets.hashes % _PARITY_BITS).astype(np.int64), minlength=n * _PARITY_BITS) & 1
+    packed = np.packbits(odd.astype(np.uint8)).tobytes()
+    width = _PARITY_BITS // 8
+    return pa.array([packed[i * width : (i + 1) * width] for i in range(n)], pa.binary())
+
+
 def _prefix_size(size: np.ndarray, percent: int) -> np.ndarray:
     return size - -(-size * percent // 100) + 1
 
@@ -67,6 +80,7 @@ def similar_documents(
     )
     scanned = _scan(rows, width).checkpoint()
     known = scanned.where("token is null").select("row_key", "doc_id", "set_id", "size")
+    sets = scanned.where("size > 0").groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("size").alias("size"), F.first("parity").alias("parity"))
     common = (
         scanned.where("token is not null").groupBy("token").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= COMMON_DOCS)
     )
@@ -83,7 +97,7 @@ def similar_documents(
     pivots = postings.groupBy("token").agg(F.min(first).alias("p")).select("token", "p.*").withColumnRenamed("place", "pivot_place")
     pivots = pivots.checkpoint()
     near = postings.join(pivots, "token").where("set_id <> pivot").where(_may_link("size", "place", "pivot_size", "pivot_place", percent))
-    links = _verified(near.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")), rows, known, percent, width)
+    links = _verified(near.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")), rows, sets, percent, width)
 
     labels = _components(links)
     labelled = (
@@ -100,7 +114,7 @@ def similar_documents(
         .where("label <> x_label and set_id <> pivot and (label = pivot_label or set_id < x_set_id)")
         .where(_may_link("size", "place", "x_size", "x_place", percent))
     )
-    more = _verified(across.select(F.col("set_id").alias("a"), F.col("x_set_id").alias("b")), rows, known, percent, width)
+    more = _verified(across.select(F.col("set_id").alias("a"), F.col("x_set_id").alias("b")), rows, sets, percent, width)
     labels = _components(links.unionByName(more))
 
     joined = (
@@ -147,14 +161,18 @@ def _components(links: DataFrame) -> DataFrame:
 def _scan(rows: DataFrame, width: int) -> DataFrame:
     """A row for each document, and one for each shingle that several documents of a batch share."""
 
+    names = ["row_key", "doc_id", "set_id", "size", "parity", "token", "docs"]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            parities = [pa.array([], pa.binary())]
             for _, shingles in text_shingles(batch["text"], width):
                 sets = distinct(shingles)
                 of_set = _set_ids(sets)
                 ids.append(of_set)
                 sizes.append(np.diff(sets.starts))
+                parities.append(_parities(sets))
                 fresh = np.zeros(len(of_set), bool)
                 fresh[np.unique(of_set, return_index=True)[1]] = True
                 value, docs = np.unique(sets.hashes[np.repeat(fresh, np.diff(sets.starts))], return_counts=True)
@@ -166,17 +184,17 @@ def _scan(rows: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["row_key"], batch["doc_id"], pa.array(np.concatenate(ids).view(np.int64)),
-                    pa.array(np.concatenate(sizes).astype(np.int32)), *none,
+                    pa.array(np.concatenate(sizes).astype(np.int32)), pa.concat_arrays(parities), *none,
                 ],
-                ["row_key", "doc_id", "set_id", "size", "token", "docs"],
+                names,
             )
             k = len(value)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.nulls(k, pa.int64()), pa.nulls(k, batch["doc_id"].type), pa.nulls(k, pa.int64()), pa.nulls(k, pa.int32()),
-                    pa.array(value.view(np.int64)), pa.array(docs.astype(np.int32)),
+                    pa.nulls(k, pa.binary()), pa.array(value.view(np.int64)), pa.array(docs.astype(np.int32)),
                 ],
-                ["row_key", "doc_id", "set_id", "size", "token", "docs"],
+                names,
             )
 
     return rows.mapInArrow(scan, _DOCS.format(id_type=rows.schema["doc_id"].dataType.simpleString()))
@@ -233,14 +251,28 @@ def _sets(rows: DataFrame, wanted, width: int) -> DataFrame:
     return rows.mapInArrow(build, "set_id long, tokens binary")
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, known: DataFrame, percent: int, width: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) that link, as a table on shared storage."""
-    pairs = pairs.distinct().checkpoint()
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, _PARITY_BITS // 64) for c in ("parity", "b_parity")]
+            apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+            total = batch["size"].to_numpy().astype(np.int64) + batch["b_size"].to_numpy()
+            keep = apart * (100 + percent) <= total * (100 - percent)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
+
+    of_a = sets.select(F.col("set_id").alias("a"), "size", "parity")
+    of_b = sets.select(F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("parity").alias("b_parity"))
+    pairs = pairs.distinct().join(of_a, "a").join(of_b, "b").select("a", "b", "size", "parity", "b_size", "b_parity")
+    pairs = pairs.mapInArrow(screen, "a long, b long").checkpoint()
+    if pairs.isEmpty():
+        return pairs
     ids = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    keys = known.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    sets = _sets(rows.select("row_key", "text"), key_bitmap(keys, "row_key"), width)
-    both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("of_a")), "a")
-    both = both.join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("of_b")), "b")
+    tokens = _sets(rows.select("row_key", "text"), key_bitmap(sets.join(ids, "set_id", "left_semi"), "row_key"), width)
+    tokens = tokens.join(ids, "set_id", "left_semi").checkpoint()
+    both = pairs.join(tokens.select(F.col("set_id").alias("a"), F.col("tokens").alias("of_a")), "a")
+    both = both.join(tokens.select(F.col("set_id").alias("b"), F.col("tokens").alias("of_b")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
