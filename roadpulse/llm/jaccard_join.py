@@ -35,10 +35,6 @@ COMMON_MAX = 1 << 20
 _SEEN_TOGETHER = 3
 _OTHER_ORDERS = (np.uint64(0x51AFD7ED558CCD1), np.uint64(0x2545F4914F6CDD1D))
 
-#: Bits that tell of each set which hashes of its tokens are odd in number. Two sets differ in at least as many
-#: tokens as in bits, so most candidates fall before their sets are fetched.
-_PARITY_BITS = 1024
-
 _DOCS = "row_key long, doc_id {id_type}, set_id long, size int, parity binary, token long, docs int"
 _POSTINGS = "token long, set_id long, size int, place int"
 
@@ -52,12 +48,26 @@ def _set_ids(sets: Shingles) -> np.ndarray:
 
 
 def _parities(sets: Shingles) -> pa.Array:
-    n = len(sets.starts) - 1
-    text = np.repeat(np.arange(n), np.diff(sets.starts))
-    odd = np.bincount(text * _PARITY_BITS + (sets.hashes % _PARITY_BITS).astype(np.int64), minlength=n * _PARITY_BITS) & 1
-    packed = np.packbits(odd.astype(np.uint8)).tobytes()
-    width = _PARITY_BITS // 8
-    return pa.array([packed[i * width : (i + 1) * width] for i in range(n)], pa.binary())
+    """Bits that tell of each value of the hashes' lowest bits whether a set has an odd number of it.
+
+    Two sets differ in at least as many tokens as in bits, so most candidates fall before their sets are
+    fetched. The number of bits is a power of two of at least twice the set's size.
+    """
+    sizes = np.diff(sets.starts)
+    bits = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    place = (ends - bits)[text] + (sets.hashes & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(place, minlength=int(bits.sum())) & 1).astype(np.uint8)).tobytes()
+    return pa.array([packed[(e - n) // 8 : e // 8] for e, n in zip(ends, bits, strict=True)], pa.binary())
+
+
+def _least_apart(a: bytes, b: bytes) -> int:
+    """At least so many tokens are in one of two sets alone; halves of the longer bits are folded together."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
 
 
 def _prefix_size(size: np.ndarray, percent: int) -> np.ndarray:
@@ -256,8 +266,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, percent: int,
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, _PARITY_BITS // 64) for c in ("parity", "b_parity")]
-            apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+            apart = np.array([_least_apart(a, b) for a, b in zip(batch["parity"].to_pylist(), batch["b_parity"].to_pylist(), strict=True)], np.int64)
             total = batch["size"].to_numpy().astype(np.int64) + batch["b_size"].to_numpy()
             keep = apart * (100 + percent) <= total * (100 - percent)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
