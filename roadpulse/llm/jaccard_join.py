@@ -125,7 +125,8 @@ def similar_documents(
         .where(_may_link("size", "place", "x_size", "x_place", percent))
     )
     more = _verified(across.select(F.col("set_id").alias("a"), F.col("x_set_id").alias("b")), rows, sets, percent, width)
-    labels = _components(links.unionByName(more))
+    if not more.isEmpty():
+        labels = _components(links.unionByName(more))
 
     joined = (
         known.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
