@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.session import shared_dir
 
+ROWS_PER_FILE = 1_000_000
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Labels every vertex with the smallest vertex id of its component.
@@ -26,19 +28,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).dropDuplicates().checkpoint()
     labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    # Small graphs would otherwise leave a file for each shuffle partition, every round.
+    files = 1 + (both.count() + labels.count()) // ROWS_PER_FILE
+    both, labels = both.coalesce(files), labels.coalesce(files)
     while True:
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        via = spread.select(F.col("id").alias("via_id"), F.col("label").alias("via_label"))
+        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
+        spread = labels.select("id", "label", F.col("label").alias("old")).unionByName(offered)
+        spread = spread.groupBy("id").agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        via = labels.select(F.col("id").alias("via_id"), F.col("label").alias("via_label"))
         hop = spread.join(via, F.col("label") == F.col("via_id"))
-        jumped = hop.select("id", F.least(F.col("label"), F.col("via_label")).alias("label")).checkpoint()
-        before = labels.select(F.col("id").alias("old_id"), F.col("label").alias("old_label"))
-        changed = (
-            jumped.join(before, F.col("id") == F.col("old_id"))
-            .where(F.col("label") != F.col("old_label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        jumped = hop.select("id", F.least("label", "via_label").alias("label"), "old").coalesce(files).checkpoint()
+        labels = jumped.select("id", "label")
+        if jumped.where("label <> old").isEmpty():
             return labels.withColumnRenamed("label", "component")
