@@ -86,7 +86,7 @@ def tokenize(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFr
     @F.pandas_udf("array<int>")
     def encode(texts):
         codec = _encoder(lines.value)
-        return texts.map(lambda t: codec.encode(t or ""), na_action=None)
+        return texts.map(lambda t: np.array(codec.encode(t or ""), np.int32))
 
     return docs.withColumn("token_ids", encode(F.col(text_col)))
 
