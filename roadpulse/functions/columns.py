@@ -23,8 +23,9 @@ def east(dir_col: str | Column = "dir") -> Column:
 
 
 def progress(pos_col: str = "pos", dir_col: str = "dir") -> Column:
-    """Position along the direction of travel: pos eastbound, -pos westbound."""
-    return F.when(east(dir_col), F.col(pos_col)).otherwise(-F.col(pos_col))
+    """Position along the direction of travel: pos eastbound, -pos westbound, as a long that holds every negated int."""
+    pos = F.col(pos_col).cast("long")
+    return F.when(east(dir_col), pos).otherwise(-pos)
 
 
 def event_time(time_col: str = "time") -> Column:

@@ -98,7 +98,7 @@ def with_travel(sessions: DataFrame) -> DataFrame:
     p1 = F.col("pos1").cast("long")
     p2 = F.col("pos2").cast("long")
     return sessions.withColumn(
-        "distance", F.when(F.col("east"), p2 - p1).otherwise(p1 - p2).cast("int")
+        "distance", F.when(F.col("east"), p2 - p1).otherwise(p1 - p2)
     ).withColumn("seconds", (F.col("time2").cast("long") - F.col("time1").cast("long")).cast("int"))
 
 

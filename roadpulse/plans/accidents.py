@@ -234,45 +234,38 @@ def accident_upstream_slowdown(alerts: DataFrame, reports: DataFrame, bucket_sec
     """Per alert: count and mean speed of other vehicles' reports just upstream during the stop.
 
     Upstream is the alert's segment and the two before it in the travel
-    direction, on the same highway and heading. Alerts are expanded to those
-    three segments and to the time buckets their interval touches, so the
-    join is an equi-join on (xway, east, seg, bucket) plus a time band; AQE
-    broadcasts the alert side when its measured size is small.
+    direction, on the same highway and heading. Traffic is summed per place and
+    second first, so the joined rows grow with the alerts and not with the
+    traffic; the vehicle's own reports are then taken off again.
     """
-    keyed = alerts.withColumn("east", east("dir"))
     seg = F.col("seg").cast("int")
-    expanded = keyed.withColumn(
+    expanded = alerts.withColumn("east", east("dir")).withColumn(
         "up_seg", F.explode(F.when(F.col("east"), F.sequence(seg - 2, seg)).otherwise(F.sequence(seg, seg + 2)))
     ).withColumn(
         "bucket",
         F.explode(F.sequence(F.floor(F.col("time1") / bucket_seconds), F.floor(F.col("time2") / bucket_seconds))),
     )
-    nearby = reports.where(F.col("spd").isNotNull()).select(
-        F.col("xway").alias("r_xway"),
-        east("dir").alias("r_east"),
-        F.col("seg").cast("int").alias("r_seg"),
-        F.floor(F.col("time") / bucket_seconds).alias("r_bucket"),
-        F.col("time").alias("r_time"),
-        F.col("vid").alias("r_vid"),
-        F.col("spd").alias("r_spd"),
-    )
-    cond = (
-        (F.col("xway") == F.col("r_xway"))
-        & (F.col("east") == F.col("r_east"))
-        & (F.col("up_seg") == F.col("r_seg"))
-        & (F.col("bucket") == F.col("r_bucket"))
-        & (F.col("r_time") >= F.col("time1"))
-        & (F.col("r_time") <= F.col("time2"))
-        & (F.col("r_vid") != F.col("vid"))
-    )
-    matched = expanded.join(nearby, cond, "inner").groupBy(*ACCIDENT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("reports"), F.sum(F.col("r_spd").cast("long")).alias("spd_sum")
+    place = ["xway", "r_east", "r_seg", "r_time"]
+    own = (
+        reports.where(F.col("spd").isNotNull())
+        .groupBy("vid", "xway", east("dir").alias("r_east"), F.col("seg").cast("int").alias("r_seg"), F.col("time").alias("r_time"))
+        .agg(F.sum("spd").alias("spd_sum"), F.count("spd").alias("reports"))
     )
+    traffic = own.groupBy(*place).agg(F.sum("spd_sum").alias("spd_sum"), F.sum("reports").alias("reports"))
+
+    def during(sums: DataFrame, keys: list[str], sign: int) -> DataFrame:
+        """Each alert's sums over its segments and interval; there are few distinct times in one."""
+        timed = sums.withColumn("bucket", F.floor(F.col("r_time") / bucket_seconds)).withColumnRenamed("r_seg", "up_seg").withColumnRenamed("r_east", "east")
+        joined = expanded.join(timed, [*keys, "east", "up_seg", "bucket"]).where("r_time between time1 and time2")
+        return joined.select(*ACCIDENT_COLUMNS, (F.col("spd_sum") * sign).alias("spd_sum"), (F.col("reports") * sign).alias("reports"))
+
+    both = during(traffic, ["xway"], 1).unionByName(during(own, ["vid", "xway"], -1))
+    matched = both.groupBy(*ACCIDENT_COLUMNS).agg(F.sum("reports").alias("reports"), F.sum("spd_sum").alias("spd_sum"))
     out = alerts.join(matched, ACCIDENT_COLUMNS, "left")
     return out.select(
         *ACCIDENT_COLUMNS,
         F.coalesce(F.col("reports"), F.lit(0)).alias("reports"),
-        (F.col("spd_sum") / F.col("reports")).alias("mean_spd"),
+        F.try_divide("spd_sum", "reports").alias("mean_spd"),
     )
 
 

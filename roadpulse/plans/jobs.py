@@ -13,7 +13,7 @@ from roadpulse.plans.accidents import ACCIDENT_ALERTS_SQL, accident_alerts
 from roadpulse.plans.fines import AVERAGE_SPEED_FINES_SQL, average_speed_fines, speed_fines
 from roadpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from roadpulse.session import run_dir
-from roadpulse.sources.ingest import PARSED_REPORT_LINES_SQL, accepted_lines, parse_report_lines, spread
+from roadpulse.sources.ingest import PARSED_REPORT_LINES_SQL, accepted_lines, parse_report_lines
 from roadpulse.sources.sinks import write_report
 from roadpulse.sources.tables import read_report_lines, read_reports
 
@@ -75,7 +75,7 @@ def run_reports_per_file(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     run, replacing earlier output. Returns per file its status and the three
     row counts (null for a failed run).
     """
-    parsed = parse_report_lines(spread(lines))
+    parsed = parse_report_lines(lines)
     # Two reads of the raw lines: one for every file's verdict (one row per file, kept),
     # one for the accepted rows the reports can use (a small share of the lines, kept).
     status = parsed.groupBy("drop_file").agg(F.count_if(F.col("reason").isNotNull()).alias("rejected"))

@@ -28,8 +28,9 @@ def build_session(master: str | None = None, app_name: str = "roadpulse", **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (local runs and tests), a fresh local folder
-    is created and registered as the checkpoint directory.
+    When a local session names none, a fresh local folder is created and
+    registered as the checkpoint directory. On a cluster that is an error, as
+    executors do not see each other's folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -38,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="roadpulse-")
     spark.sparkContext.setCheckpointDir(os.path.join(local, "rdd"))
     return local

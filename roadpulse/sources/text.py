@@ -16,7 +16,9 @@ def lines_from_text(files: DataFrame, base: str = "") -> DataFrame:
     # File paths come back as URIs (file:/..., hdfs://...), so find the base inside the path.
     at = F.instr(path, prefix)
     drop_file = F.when(F.lit(bool(prefix)) & (at > 0), F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{prefix}') + {len(prefix)})")).otherwise(path)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    # Paths come back percent-encoded; a plus sign in a name stands for itself.
+    drop_file = F.url_decode(F.replace(drop_file, F.lit("+"), F.lit("%2B")))
     exploded = files.select(drop_file.alias("drop_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
     return exploded.select("drop_file", (F.col("i") + 1).cast("int").alias("line_no"), "line")
 

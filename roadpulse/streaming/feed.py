@@ -28,9 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.streaming.operators import with_event_time, with_watermark
 from roadpulse.schemas import FEED_SCHEMA, REPORT_COLUMNS
 
-# Report time of the drain marker: the largest INT. It lifts the watermark past
-# every real report and is removed before any report is computed.
+# Report time and arrival of the drain marker. The largest INT lifts the watermark to every real report;
+# the marker is known by its null xway, which no report has, and removed before any report is computed.
 DRAIN_TIME = 2147483647
+DRAIN_ARRIVAL = 4102444800
 
 MARKS_DDL = "arrived_at timestamp, rows bigint, max_time int, watermark int, late_rows bigint"
 
@@ -128,7 +129,7 @@ def read_late(spark: SparkSession, gate_dir: str) -> DataFrame:
 def read_marks(spark: SparkSession, gate_dir: str) -> DataFrame:
     """Per arrival: rows, largest time, watermark (null for the first arrival) and late rows."""
     marks = spark.read.schema(MARKS_DDL).parquet(f"{gate_dir.rstrip('/')}/marks/epoch=*")
-    return marks.where(F.col("max_time") != DRAIN_TIME)
+    return marks.where(F.col("arrived_at") != F.timestamp_seconds(F.lit(DRAIN_ARRIVAL)))
 
 
 def above_watermark(cond: Column) -> Column:
@@ -143,15 +144,15 @@ def above_watermark(cond: Column) -> Column:
 
 def reports_only(rows: DataFrame) -> DataFrame:
     """On-time rows without the drain marker."""
-    return rows.where(above_watermark(F.col("time") != DRAIN_TIME))
+    return rows.where(above_watermark(F.col("xway").isNotNull()))
 
 
 def drain(spark: SparkSession, landing_dir: str) -> None:
     """Lands a marker row after a finished feed so that every open window closes.
 
-    The marker carries no speed and a time no report has, so it produces no
+    The marker carries no speed and no highway, so it produces no
     output. Only drain a feed that has ended: later rows would be late.
     """
-    row = [(None, DRAIN_TIME, 0, None, 0, None, 0, -1, 0)]
-    marker = spark.createDataFrame(row, FEED_SCHEMA).withColumn("arrived_at", F.timestamp_seconds(F.lit(4102444800)))
+    row = [(None, DRAIN_TIME, 0, None, None, None, 0, -1, 0)]
+    marker = spark.createDataFrame(row, FEED_SCHEMA).withColumn("arrived_at", F.timestamp_seconds(F.lit(DRAIN_ARRIVAL)))
     marker.coalesce(1).write.mode("append").parquet(landing_dir)

@@ -5,6 +5,8 @@ so replaying an epoch after a failure rewrites the same rows instead of
 adding copies.
 """
 
+import zlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +28,19 @@ def _read_epochs(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def merge_alerts(spark: SparkSession, alerts: DataFrame, table_dir: str, checkpoint: str):
     """Inserts the stream's new alerts into a table keyed by (vid, xway, dir, seg, pos, time1).
 
-    An alert already present (from an earlier epoch) is left unchanged, so a
-    key is stored once however often it is offered.
+    An alert already present is left unchanged, so a key is stored once however
+    often it is offered, also when the feed is replayed from a new checkpoint
+    with other batch boundaries. A batch that runs again replaces its own folder.
     """
     table = table_dir.rstrip("/")
+    run = f"run{zlib.crc32(checkpoint.encode()):08x}"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         existing = _read_epochs(spark, table)
         fresh = batch.select(*ACCIDENT_COLUMNS).dropDuplicates(ALERT_KEY)
         if existing is not None:
-            fresh = fresh.join(existing.where(F.col("epoch") < epoch).select(*ALERT_KEY), ALERT_KEY, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
+            fresh = fresh.join(existing.where(F.col("epoch") != f"{run}-{epoch}").select(*ALERT_KEY), ALERT_KEY, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{table}/epoch={run}-{epoch}")
 
     return run_batches(alerts, handle, checkpoint)
 
