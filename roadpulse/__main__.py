@@ -1,8 +1,9 @@
 """Command line: run the report jobs on a tables folder or a landed feed.
 
+    python -m roadpulse text <folder of report files> <out_dir>
     python -m roadpulse reports <tables_dir> <out_dir>
     python -m roadpulse files <tables_dir> <out_dir>
-    python -m roadpulse stream <landing_dir> <work_dir> [--drain]
+    python -m roadpulse stream <landing_dir> <work_dir> [--drain] [--format csv]
 """
 
 import argparse
@@ -12,6 +13,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="roadpulse")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
+    text = sub.add_parser("text", help="a folder of raw report files to three named CSV files")
+    text.add_argument("text_dir")
+    text.add_argument("out_dir")
     reports = sub.add_parser("reports", help="speed fines, average-speed fines and accidents as CSV")
     reports.add_argument("tables_dir")
     reports.add_argument("out_dir")
@@ -22,12 +26,17 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("landing_dir")
     stream.add_argument("work_dir")
     stream.add_argument("--drain", action="store_true", help="the feed has ended: close every open window")
+    stream.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the three reports")
     args = parser.parse_args(argv)
 
     from roadpulse.session import build_session
 
     spark = build_session(args.master)
-    if args.command == "reports":
+    if args.command == "text":
+        from roadpulse.plans.jobs import run_reports_text
+
+        result = run_reports_text(spark, args.text_dir, args.out_dir)
+    elif args.command == "reports":
         from roadpulse.plans.jobs import run_reports
         from roadpulse.sources.tables import read_reports
 
@@ -43,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
 
         if args.drain:
             drain(spark, args.landing_dir)
-        result = run_reports_stream(spark, args.landing_dir, args.work_dir)
+        result = run_reports_stream(spark, args.landing_dir, args.work_dir, fmt=args.format)
     result.show(truncate=False)
     spark.stop()
 

@@ -11,11 +11,19 @@ from pyspark.sql import types as T
 
 from roadpulse.plans.accidents import ACCIDENT_ALERTS_SQL, accident_alerts
 from roadpulse.plans.fines import AVERAGE_SPEED_FINES_SQL, average_speed_fines, speed_fines
-from roadpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from roadpulse.schemas import (
+    ACCIDENT_COLUMNS,
+    AVERAGE_SPEED_FINE_COLUMNS,
+    REPORT_COLUMNS,
+    REPORT_SCHEMA,
+    SPEED_FINE_COLUMNS,
+)
 from roadpulse.session import run_dir
 from roadpulse.sources.ingest import PARSED_REPORT_LINES_SQL, accepted_lines, parse_report_lines
+from roadpulse.sources.files import write_csv_file, write_empty_file
 from roadpulse.sources.sinks import write_report
 from roadpulse.sources.tables import read_report_lines, read_reports
+from roadpulse.sources.text import read_unnumbered_lines
 
 REPORT_NAMES = ("speedfines", "avgspeedfines", "accidents")
 
@@ -40,21 +48,25 @@ def report_inputs(reports: DataFrame) -> DataFrame:
     )
 
 
-def run_reports(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame:
+def run_reports(spark: SparkSession, reports: DataFrame, out_dir: str, named_files: bool = False) -> DataFrame:
     """Computes the three reports from one read of ``reports`` and writes each as headerless CSV.
 
     One scan keeps only the rows any report can use (:func:`report_inputs`)
     and persists them (memory, then disk), so the three writes share that
     scan without caching the whole table; lost blocks are recomputed from the
-    scan. Each output replaces what was at ``out_dir/<report>``. Returns
-    (report, rows) with the rows counted from the written files.
+    scan. Each output replaces what was at ``out_dir/<report>``, a folder of
+    part files, or with ``named_files`` the one file ``out_dir/<report>.csv``.
+    Returns (report, rows) with the rows counted from the written files.
     """
     shared = report_inputs(reports.select(*REPORT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = []
         for name, df in three_reports(shared).items():
-            path = f"{out_dir.rstrip('/')}/{name}"
-            write_report(df, path)
+            path = f"{out_dir.rstrip('/')}/{name}" + (".csv" if named_files else "")
+            if named_files:
+                write_csv_file(df, path)
+            else:
+                write_report(df, path)
             counts.append((name, spark.read.text(path).count()))
     finally:
         shared.unpersist()
@@ -65,6 +77,43 @@ def run_reports_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_reports(spark, read_reports(spark, tables_dir), run_dir(spark, "reports"))
 
 
+def run_reports_text(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
+    """The whole job from text to text: all report files under a folder in, three named CSV files out.
+
+    Lines are parsed strictly. A file with any rejected line is left out whole and its path listed in
+    ``out_dir/rejected_files``. Sessions and runs may span the other files. Writes ``speedfines.csv``,
+    ``avgspeedfines.csv`` and ``accidents.csv``, empty where a report has no rows, and returns (report, rows).
+    """
+    parsed = parse_report_lines(read_unnumbered_lines(spark, text_dir))
+    rejected = f"{out_dir.rstrip('/')}/rejected_files"
+    parsed.where(F.col("reason").isNotNull()).select("drop_file").distinct().write.mode("overwrite").text(rejected)
+    failed = spark.read.text(rejected).withColumnRenamed("value", "drop_file")
+    accepted = parsed.where(F.col("reason").isNull()).join(failed, "drop_file", "left_anti")
+    return run_reports(spark, accepted, out_dir, named_files=True)
+
+
+def read_report_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The three named report files in one layout: report, time1, time2, vid, xway, seg, dir, pos, speed."""
+    layouts = {
+        "speedfines": (SPEED_FINE_COLUMNS, {"time1": "time", "time2": "time", "speed": "spd"}),
+        "avgspeedfines": (AVERAGE_SPEED_FINE_COLUMNS, {"speed": "avg_spd"}),
+        "accidents": (ACCIDENT_COLUMNS, {}),
+    }
+    types = {"seg": "tinyint", "dir": "tinyint", "spd": "tinyint", "avg_spd": "double"}
+    wanted = {"time1": "int", "time2": "int", "vid": "int", "xway": "int", "seg": "tinyint", "dir": "tinyint", "pos": "int", "speed": "double"}
+    found = None
+    for name, (columns, names) in layouts.items():
+        schema = ", ".join(f"{c} {types.get(c, 'int')}" for c in columns)
+        rows = spark.read.schema(schema).csv(f"{out_dir.rstrip('/')}/{name}.csv")
+        values = [
+            (F.col(names.get(c, c)) if names.get(c, c) in columns else F.lit(None)).cast(kind).alias(c)
+            for c, kind in wanted.items()
+        ]
+        rows = rows.select(F.lit(name).alias("report"), *values)
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def run_reports_per_file(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Runs the whole job once per landed file, as if each file were the only input.
 
@@ -72,8 +121,8 @@ def run_reports_per_file(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     other files the three reports are computed with the file as an extra key
     (sessions and runs never span files) and written as
     ``out_dir/<report>.csv/drop_file=<file>/``, one CSV file per report and
-    run, replacing earlier output. Returns per file its status and the three
-    row counts (null for a failed run).
+    run, replacing earlier output; a report without rows is an empty file.
+    Returns per file its status and the three row counts (null for a failed run).
     """
     parsed = parse_report_lines(lines)
     # Two reads of the raw lines: one for every file's verdict (one row per file, kept),
@@ -107,7 +156,14 @@ def run_reports_per_file(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         )
         summary_path = f"{out_dir.rstrip('/')}/runs"
         result.write.mode("overwrite").parquet(summary_path)
-        return spark.read.parquet(summary_path)
+        runs = spark.read.parquet(summary_path)
+        partition_folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        for name, count in zip(REPORT_NAMES, ("speed_fines", "average_speed_fines", "accidents")):
+            # Spark's writers make no folder for a partition without rows.
+            for run in runs.where(F.col(count) == 0).select("drop_file").toLocalIterator():
+                folder = partition_folder("drop_file", run.drop_file)
+                write_empty_file(spark, f"{out_dir.rstrip('/')}/{name}.csv/{folder}/part-00000.csv")
+        return runs
     finally:
         reports.unpersist()
         status.unpersist()

@@ -1,9 +1,14 @@
 """Raw text input: landed CSV files as (drop_file, line_no, line) rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _decoded(path: Column) -> Column:
+    """Paths come back percent-encoded; a plus sign in a name stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def lines_from_text(files: DataFrame, base: str = "") -> DataFrame:
     """Splits whole-file rows (``value`` plus ``_metadata``) into numbered lines.
 
@@ -17,9 +22,7 @@ def lines_from_text(files: DataFrame, base: str = "") -> DataFrame:
     at = F.instr(path, prefix)
     drop_file = F.when(F.lit(bool(prefix)) & (at > 0), F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{prefix}') + {len(prefix)})")).otherwise(path)
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    # Paths come back percent-encoded; a plus sign in a name stands for itself.
-    drop_file = F.url_decode(F.replace(drop_file, F.lit("+"), F.lit("%2B")))
-    exploded = files.select(drop_file.alias("drop_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
+    exploded = files.select(_decoded(drop_file).alias("drop_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
     return exploded.select("drop_file", (F.col("i") + 1).cast("int").alias("line_no"), "line")
 
 
@@ -33,3 +36,12 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, base: st
     reader = spark.readStream if streaming else spark.read
     files = reader.format("text").option("wholetext", "true").load(path).select("value", "_metadata")
     return lines_from_text(files, base if base is not None else path)
+
+
+def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files under ``path``, subfolders included, as (drop_file, line).
+
+    Without line numbers, Spark can split a large file over many tasks. ``drop_file`` is the file's whole path.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return reader.text(path).select(_decoded(F.col("_metadata.file_path")).alias("drop_file"), F.col("value").alias("line"))

@@ -6,10 +6,11 @@ So a gate stream applies the rule exactly and splits the feed:
 
 * each micro-batch holds one or more whole arrivals (files), in landing order;
 * per arrival it computes rows and largest time (a tiny aggregate), and the
-  arrival's watermark W - D from the arrivals recorded so far (one row per
-  landing, so the ordered window over them stays small);
-* rows join their arrival's watermark (broadcast of that tiny table) and are
-  written to ``ontime/``, ``late/`` and the per-arrival ``marks/``, one folder
+  arrival's watermark W - D, W being the largest time of the batch's earlier
+  arrivals and of all earlier batches; a file that lands after the rest of its
+  arrival was handled thus counts as arriving later, and its late rows are
+  counted rather than lost downstream;
+* rows join their arrival's watermark and are written to ``ontime/``, ``late/`` and the per-arrival ``marks/``, one folder
   per epoch. An epoch whose marks exist is complete and is skipped on replay,
   so every row is written once.
 
@@ -20,13 +21,14 @@ watermark passes it can receive no further on-time row.
 """
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.streaming.operators import with_event_time, with_watermark
 from roadpulse.schemas import FEED_SCHEMA, REPORT_COLUMNS
+from roadpulse.sources.files import file_exists
+from roadpulse.streaming.operators import with_event_time, with_watermark
+from roadpulse.streaming.runner import run_batches
 
 # Report time and arrival of the drain marker. The largest INT lifts the watermark to every real report;
 # the marker is known by its null xway, which no report has, and removed before any report is computed.
@@ -49,33 +51,17 @@ def watermark_delay(lateness_seconds: int) -> str:
     return f"{int(lateness_seconds) + 1} seconds"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def tag_arrivals(batch: DataFrame, previous_marks: DataFrame | None, lateness_seconds: int = 1) -> tuple[DataFrame, DataFrame]:
+def tag_arrivals(batch: DataFrame, before: int | None, lateness_seconds: int = 1) -> tuple[DataFrame, DataFrame]:
     """Tags each row of ``batch`` with ``late`` by the per-arrival rule; returns (tagged, marks).
 
-    ``previous_marks`` holds (arrived_at, max_time) of the arrivals already
-    processed; ``marks`` gets one row per arrival of this batch.
+    ``before`` is the largest time of all rows handled by earlier batches;
+    ``marks`` gets one row per arrival of this batch.
     """
     current = batch.groupBy("arrived_at").agg(F.count(F.lit(1)).alias("rows"), F.max("time").alias("max_time"))
-    known = current.withColumn("is_new", F.lit(True))
-    if previous_marks is not None:
-        known = known.unionByName(
-            previous_marks.select("arrived_at", F.lit(None).cast("bigint").alias("rows"), "max_time", F.lit(False).alias("is_new"))
-        )
     earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        known.withColumn("watermark", (F.max("max_time").over(earlier).cast("long") - lateness_seconds).cast("int"))
-        .where(F.col("is_new"))
-        .select("arrived_at", "rows", "max_time", "watermark")
-    )
-    tagged = batch.join(F.broadcast(marks.select("arrived_at", "watermark")), "arrived_at").withColumn(
+    highest = F.greatest(F.max("max_time").over(earlier), F.lit(before).cast("int"))
+    marks = current.withColumn("watermark", (highest.cast("long") - lateness_seconds).cast("int"))
+    tagged = batch.join(marks.select("arrived_at", "watermark"), "arrived_at").withColumn(
         "late", F.coalesce(F.col("time") < F.col("watermark"), F.lit(False))
     )
     return tagged, marks
@@ -85,20 +71,23 @@ def gate_feed(
     spark: SparkSession,
     landing_dir: str,
     gate_dir: str,
-    checkpoint: str,
     lateness_seconds: int = 1,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Splits all landed feed files into on-time rows, late rows and per-arrival marks, then stops."""
+    """Splits all landed feed files into on-time rows, late rows and per-arrival marks, then stops.
+
+    The gate's progress lies in ``gate_dir`` beside its output, so that neither is ever used without the other.
+    """
     gate = gate_dir.rstrip("/")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _exists(spark, f"{gate}/marks/epoch={epoch}"):
+        if file_exists(spark, f"{gate}/marks/epoch={epoch}/_SUCCESS"):
             return
-        previous = None
-        if _exists(spark, f"{gate}/marks"):
-            previous = spark.read.parquet(f"{gate}/marks").where(F.col("epoch") < epoch)
-        tagged, marks = tag_arrivals(batch, previous, lateness_seconds)
+        before = None
+        if file_exists(spark, f"{gate}/marks"):
+            marks = spark.read.schema(MARKS_DDL + ", epoch int").parquet(f"{gate}/marks")
+            before = marks.where(F.col("epoch") < epoch).agg(F.max("max_time")).first()[0]
+        tagged, marks = tag_arrivals(batch, before, lateness_seconds)
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             cols = ["arrived_at", *REPORT_COLUMNS]
@@ -109,10 +98,7 @@ def gate_feed(
         finally:
             tagged.unpersist()
 
-    feed = read_feed(spark, landing_dir, files_per_trigger)
-    query = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    return run_batches(read_feed(spark, landing_dir, files_per_trigger), handle, f"{gate}/progress")
 
 
 def read_on_time(spark: SparkSession, gate_dir: str, lateness_seconds: int = 1) -> DataFrame:
@@ -129,7 +115,12 @@ def read_late(spark: SparkSession, gate_dir: str) -> DataFrame:
 def read_marks(spark: SparkSession, gate_dir: str) -> DataFrame:
     """Per arrival: rows, largest time, watermark (null for the first arrival) and late rows."""
     marks = spark.read.schema(MARKS_DDL).parquet(f"{gate_dir.rstrip('/')}/marks/epoch=*")
-    return marks.where(F.col("arrived_at") != F.timestamp_seconds(F.lit(DRAIN_ARRIVAL)))
+    marks = marks.where(F.col("arrived_at") != F.timestamp_seconds(F.lit(DRAIN_ARRIVAL)))
+    # Files of one arrival that landed between two runs left a mark in each.
+    return marks.groupBy("arrived_at").agg(
+        F.sum("rows").alias("rows"), F.max("max_time").alias("max_time"), F.min("watermark").alias("watermark"),
+        F.sum("late_rows").alias("late_rows"),
+    )
 
 
 def above_watermark(cond: Column) -> Column:

@@ -8,16 +8,16 @@ from roadpulse.streaming.feed import gate_feed, read_feed, read_marks, read_on_t
 from roadpulse.streaming.runner import run_available
 
 
-def run_reports_stream(spark: SparkSession, landing_dir: str, work_dir: str, lateness_seconds: int = 1) -> DataFrame:
+def run_reports_stream(spark: SparkSession, landing_dir: str, work_dir: str, lateness_seconds: int = 1, fmt: str = "parquet") -> DataFrame:
     """Runs the gate and the three report streams over everything landed so far.
 
     Outputs go to ``work_dir/speedfines``, ``avgspeedfines`` and ``accidents``
-    (Parquet, appended), each with its own checkpoint, so a later call resumes
+    (appended, as Parquet or headerless ``csv``), each with its own checkpoint, so a later call resumes
     where this one stopped and every row is written once. After a drain every
     session and run is closed. Returns (report, rows) for the outputs.
     """
     base = work_dir.rstrip("/")
-    gate_feed(spark, landing_dir, f"{base}/gate", f"{base}/checkpoints/gate", lateness_seconds)
+    gate_feed(spark, landing_dir, f"{base}/gate", lateness_seconds)
     streams = {
         "speedfines": sr.speed_fines_stream(read_feed(spark, landing_dir)),
         "avgspeedfines": sr.average_speed_fines_stream(read_on_time(spark, f"{base}/gate", lateness_seconds)),
@@ -25,8 +25,9 @@ def run_reports_stream(spark: SparkSession, landing_dir: str, work_dir: str, lat
     }
     counts = []
     for name, stream in streams.items():
-        run_available(stream, f"{base}/{name}", f"{base}/checkpoints/{name}")
-        counts.append((name, spark.read.parquet(f"{base}/{name}").count()))
+        run_available(stream, f"{base}/{name}", f"{base}/checkpoints/{name}", fmt)
+        written = spark.read.text if fmt == "csv" else spark.read.parquet
+        counts.append((name, written(f"{base}/{name}").count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 

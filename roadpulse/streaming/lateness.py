@@ -24,7 +24,7 @@ def arrival_watermarks(feed: DataFrame, lateness_seconds: int = 1) -> DataFrame:
 def late_feed_rows(feed: DataFrame, lateness_seconds: int = 1) -> DataFrame:
     """Feed rows whose time is below their arrival's watermark, repeats kept."""
     marks = arrival_watermarks(feed, lateness_seconds).select("arrived_at", "watermark")
-    joined = feed.join(F.broadcast(marks), "arrived_at")
+    joined = feed.join(marks, "arrived_at")
     return joined.where(F.col("time") < F.col("watermark")).select(*feed.columns)
 
 
@@ -32,7 +32,7 @@ def feed_lateness_stats(feed: DataFrame, lateness_seconds: int = 1) -> DataFrame
     """Per arrival: size, largest time, watermark (null for the first) and late rows."""
     marks = arrival_watermarks(feed, lateness_seconds)
     late = (
-        feed.join(F.broadcast(marks.select("arrived_at", "watermark")), "arrived_at")
+        feed.join(marks.select("arrived_at", "watermark"), "arrived_at")
         .groupBy("arrived_at")
         .agg(F.count_if(F.col("time") < F.col("watermark")).alias("late_rows"))
     )

@@ -61,10 +61,14 @@ def accident_alerts_stream(rows: DataFrame, n: int = 4, cadence: int = 30) -> Da
 def segment_minute_stats_stream(rows: DataFrame) -> DataFrame:
     """Per (xway, heading, seg, minute): reports, exact distinct vehicles, mean speed; emitted when the minute closes."""
     rows = reports_only(rows).where(above_watermark(F.col("time") >= 0))
-    stats = rows.groupBy("xway", east("dir").alias("east"), "seg", F.window("ts", "60 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.size(F.collect_set("vid")).cast("long").alias("vehicles"),
-        F.avg("spd").alias("mean_spd"),
+    # One state row per vehicle and minute, then one per segment and minute: no row holds a list of vehicles.
+    per_vehicle = rows.groupBy("xway", east("dir").alias("east"), "seg", "vid", F.window("ts", "60 seconds").alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd_sum"), F.count("spd").alias("spd_n")
+    )
+    stats = per_vehicle.groupBy("xway", "east", "seg", F.window("m", "60 seconds").alias("w")).agg(
+        F.sum("n").alias("reports"),
+        F.count(F.lit(1)).alias("vehicles"),
+        F.try_divide(F.sum("spd_sum"), F.sum("spd_n")).alias("mean_spd"),
     )
     minute = (report_seconds(F.col("w.start")) / 60).cast("int")
     return stats.select("xway", "east", "seg", minute.alias("minute"), "reports", "vehicles", "mean_spd")
@@ -78,8 +82,9 @@ def congested_segments_stream(rows: DataFrame, threshold: float = 40) -> DataFra
 def speed_fines_per_5min_stream(rows: DataFrame, limit: int = 90) -> DataFrame:
     """Speed fines and fined vehicles per highway in five-minute event-time windows."""
     rows = reports_only(rows).where(above_watermark((F.col("spd") > limit) & (F.col("time") >= 0)))
-    counts = rows.groupBy("xway", F.window("ts", "300 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("fines"), F.size(F.collect_set("vid")).cast("long").alias("vehicles")
+    per_vehicle = rows.groupBy("xway", "vid", F.window("ts", "300 seconds").alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_vehicle.groupBy("xway", F.window("m", "300 seconds").alias("w")).agg(
+        F.sum("n").alias("fines"), F.count(F.lit(1)).alias("vehicles")
     )
     return counts.select("xway", report_seconds(F.col("w.start")).alias("window_start"), "fines", "vehicles")
 

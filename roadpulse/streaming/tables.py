@@ -1,8 +1,6 @@
 """Keyed tables kept current from streams, safe to replay.
 
-Each micro-batch writes its changes to its own epoch folder with overwrite,
-so replaying an epoch after a failure rewrites the same rows instead of
-adding copies.
+Handling a micro-batch again after a failure leaves the tables as they were.
 """
 
 import zlib
@@ -10,12 +8,15 @@ import zlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadpulse.schemas import ACCIDENT_COLUMNS, REPORT_COLUMNS
+from roadpulse.schemas import ACCIDENT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from roadpulse.sources.files import file_exists
 from roadpulse.streaming.runner import run_batches
 
 ALERT_KEY = ["vid", "xway", "dir", "seg", "pos", "time1"]
 POSITION_ORDER = ["time", "pos", "seg", "dir", "xway", "spd", "lane"]
+_VERSIONED = T.StructType([*REPORT_SCHEMA.fields, T.StructField("version", T.LongType())])
 
 
 def _read_epochs(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -55,20 +56,36 @@ def latest_report_per_vehicle(reports: DataFrame) -> DataFrame:
     return latest.select(*[F.col("vid") if c == "vid" else F.col(f"r.{c}").alias(c) for c in REPORT_COLUMNS])
 
 
+def _current_copy(spark: SparkSession, table_dir: str) -> tuple[int, int, DataFrame | None]:
+    """The number (0 or 1), version and rows of the table's newest complete copy."""
+    found = (1, 0, None)
+    for copy in (0, 1):
+        path = f"{table_dir.rstrip('/')}/copy{copy}"
+        if file_exists(spark, f"{path}/_SUCCESS"):
+            rows = spark.read.schema(_VERSIONED).parquet(path)
+            version = rows.agg(F.max("version")).first()[0] or 0
+            if found[2] is None or version > found[1]:
+                found = (copy, version, rows.select(*REPORT_COLUMNS))
+    return found
+
+
 def upsert_latest_positions(spark: SparkSession, feed: DataFrame, table_dir: str, checkpoint: str):
     """Keeps each vehicle's latest report from the feed; late rows count but never replace a later report.
 
-    Each epoch stores its own per-vehicle latest reports; the table's value for
-    a vehicle is the latest over all epochs, resolved by ``read_latest_positions``.
+    The table holds one row per vehicle in two copies. A batch is merged with the newer copy and replaces the
+    older one, so a stop in the middle leaves a complete copy, and merging a batch again changes nothing.
     """
-    table = table_dir.rstrip("/")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        latest_report_per_vehicle(batch).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
+        copy, version, rows = _current_copy(spark, table_dir)
+        merged = batch.select(*REPORT_COLUMNS) if rows is None else batch.select(*REPORT_COLUMNS).unionByName(rows)
+        merged = latest_report_per_vehicle(merged).withColumn("version", F.lit(version + 1).cast("long"))
+        merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/copy{1 - copy}")
 
     return run_batches(feed, handle, checkpoint)
 
 
 def read_latest_positions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: one row per vehicle, its latest report over all epochs."""
-    return latest_report_per_vehicle(spark.read.parquet(table_dir.rstrip("/")))
+    """The current table: one row per vehicle, its latest report."""
+    rows = _current_copy(spark, table_dir)[2]
+    return spark.createDataFrame([], REPORT_SCHEMA) if rows is None else rows

@@ -5,7 +5,14 @@ import os
 
 from roadpulse.plans.accidents import accident_alerts
 from roadpulse.plans.fines import average_speed_fines, speed_fines
-from roadpulse.plans.jobs import run_reports, run_reports_per_file, store_reports_partitioned, write_speed_fines_csv
+from roadpulse.plans.jobs import (
+    read_report_files,
+    run_reports,
+    run_reports_per_file,
+    run_reports_text,
+    store_reports_partitioned,
+    write_speed_fines_csv,
+)
 from tests.helpers import data_dir
 from tests.rows import SPEED_INPUT, STOP_INPUT, ZONE_INPUT, reports_from_csv
 
@@ -53,6 +60,31 @@ def test_per_file_runs(spark, scratch_dir):
     assert result["ok.csv"].status == "ok" and result["ok.csv"].accidents == 9 and result["ok.csv"].speed_fines == 0
     assert glob.glob(os.path.join(scratch_dir, "accidents.csv", "drop_file=ok.csv", "part-*"))
     assert not glob.glob(os.path.join(scratch_dir, "accidents.csv", "drop_file=bad.csv"))
+    # A run without speeding still writes its report.
+    (empty,) = glob.glob(os.path.join(scratch_dir, "speedfines.csv", "drop_file=ok.csv", "part-*"))
+    assert os.path.getsize(empty) == 0
+
+
+def test_text_to_text(spark, scratch_dir):
+    stops = [f"{t},3,0,0,1,0,26,139158" for t in range(870, 1081, 30)]
+    os.makedirs(f"{scratch_dir}/in/gateway 1")
+    # The run of stops spans two files; the third file holds a broken line made up for the test.
+    files = {"a+b.csv": stops[:3], "gateway 1/b.csv": stops[3:], "bad.csv": ["0,1,95,0,1,0,10,52800", "0,1,fast"]}
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/in/{name}", "w") as out:
+            out.write("\n".join(lines) + "\n")
+    for _ in range(2):  # the second run replaces the files
+        rows = {r.report: r.rows for r in run_reports_text(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()}
+    assert rows == {"speedfines": 0, "avgspeedfines": 0, "accidents": 5}
+    with open(f"{scratch_dir}/out/accidents.csv") as found:
+        assert sorted(found.read().split()) == sorted(f"{t},{t + 90},3,0,26,0,139158" for t in range(870, 991, 30))
+    assert os.path.getsize(f"{scratch_dir}/out/speedfines.csv") == 0
+    assert sorted(f for f in os.listdir(f"{scratch_dir}/out") if not f.startswith(".")) == [
+        "accidents.csv", "avgspeedfines.csv", "rejected_files", "speedfines.csv",
+    ]
+    (left_out,) = spark.read.text(f"{scratch_dir}/out/rejected_files").collect()
+    assert left_out.value.endswith("/in/bad.csv")
+    assert read_report_files(spark, f"{scratch_dir}/out").where("report = 'accidents' and seg = 26").count() == 5
 
 
 def test_run_reports_on_table_matches_queries(spark, scratch_dir):

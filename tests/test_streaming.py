@@ -5,10 +5,12 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.streaming import reports as sr
 from roadpulse.streaming.feed import drain, gate_feed, read_late, read_marks, read_on_time
+from roadpulse.streaming.jobs import late_rows_dropped, run_reports_stream
 from roadpulse.streaming.runner import run_available
 
 BASE = pd.Timestamp("2027-01-06 08:00:00", tz="UTC")
@@ -18,7 +20,7 @@ SCHEMA = pa.schema(
 )
 
 
-def land(landing: str, arrivals: list[list[tuple]], start: int = 0) -> None:
+def land(landing: str, arrivals: list[list[tuple]], start: int = 0, name: str = "arrival") -> None:
     """Writes one file per arrival; each row is (time, vid, spd, seg, pos) on highway 0 eastbound."""
     os.makedirs(landing, exist_ok=True)
     for i, rows in enumerate(arrivals, start=start):
@@ -28,14 +30,14 @@ def land(landing: str, arrivals: list[list[tuple]], start: int = 0) -> None:
             "spd": [r[2] for r in rows], "xway": [0] * len(rows), "lane": [1] * len(rows), "dir": [0] * len(rows),
             "seg": [r[3] for r in rows], "pos": [r[4] for r in rows],
         }
-        path = os.path.join(landing, f"arrival-{i:04d}.parquet")
+        path = os.path.join(landing, f"{name}-{i:04d}.parquet")
         pq.write_table(pa.Table.from_pydict(data, schema=SCHEMA), path)
         stamp = int(at.timestamp())
         os.utime(path, (stamp, stamp))
 
 
 def run(spark, base, build):
-    gate_feed(spark, f"{base}/landing", f"{base}/gate", f"{base}/ck/gate")
+    gate_feed(spark, f"{base}/landing", f"{base}/gate")
     run_available(build(read_on_time(spark, f"{base}/gate")), f"{base}/out", f"{base}/ck/out")
     return spark.read.parquet(f"{base}/out")
 
@@ -77,31 +79,68 @@ def test_timestamp_tie_across_arrivals_keeps_one_session(spark, scratch_dir):
 
 def test_lateness_marks_per_arrival(spark, scratch_dir):
     land(f"{scratch_dir}/landing", [[stop(100)], [stop(200)], [stop(150), stop(199), stop(198)], [stop(50)]])
-    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate", f"{scratch_dir}/ck/gate")
+    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate")
     marks = sorted((r.max_time, r.watermark, r.late_rows) for r in read_marks(spark, f"{scratch_dir}/gate").collect())
     # Arrival three: 150 and 198 are below 200 - 1; 199 is exactly at the watermark and is on time.
     assert marks == [(50, 199, 1), (100, None, 0), (199, 199, 2), (200, 99, 0)]
 
 
-def test_restart_resumes_without_loss_or_repeats(spark, scratch_dir):
-    arrivals = [[stop(t, v) for v in (1, 2)] for t in range(0, 600, 30)]
-    whole = f"{scratch_dir}/whole"
-    land(f"{whole}/landing", arrivals)
-    drain(spark, f"{whole}/landing")
-    expected = sorted(tuple(r) for r in run(spark, whole, sr.accident_alerts_stream).collect())
+# A few vehicles that stop, speed and cross the zone over twelve arrivals; one row comes late and one twice.
+MIXED_ARRIVALS = [
+    [stop(t), stop(t, 2), (t, 3, 95, 52 + t // 30 % 5, 275000 + t * 45), (t, 4, 91, 7, 37000), (t, 4, 91, 7, 37000)]
+    + ([(t - 60, 5, 99, 7, 37000)] if t == 180 else [])
+    for t in range(0, 360, 30)
+]
+
 
-    split = f"{scratch_dir}/split"
-    land(f"{split}/landing", arrivals[:7])
-    run(spark, split, sr.accident_alerts_stream)
-    land(f"{split}/landing", arrivals[7:], start=7)
-    drain(spark, f"{split}/landing")
-    resumed = sorted(tuple(r) for r in run(spark, split, sr.accident_alerts_stream).collect())
-    assert resumed == expected and len(expected) == 2 * (20 - 3)
+@pytest.mark.parametrize(
+    "build",
+    [
+        sr.accident_alerts_stream, sr.average_speed_fines_stream, sr.segment_minute_stats_stream,
+        sr.speed_fines_per_5min_stream, sr.distinct_vehicles_per_minute_stream_approx, sr.dedupe_reports_stream,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_restarts_neither_lose_nor_repeat_rows(spark, scratch_dir, build):
+    whole, split = f"{scratch_dir}/whole", f"{scratch_dir}/split"
+    land(f"{whole}/landing", MIXED_ARRIVALS)
+    drain(spark, f"{whole}/landing")
+    expected = sorted(map(repr, run(spark, whole, build).collect()))
+    for start in (0, 5, 8):
+        land(f"{split}/landing", MIXED_ARRIVALS[start : {0: 5, 5: 8, 8: 12}[start]], start=start)
+        if start == 8:
+            drain(spark, f"{split}/landing")
+        resumed = run(spark, split, build)
+    assert sorted(map(repr, resumed.collect())) == expected and expected
+
+
+def test_whole_job_resumes_and_writes_csv(spark, scratch_dir):
+    counts = []
+    for parts in ([(0, 12)], [(0, 5), (5, 8), (8, 12)]):
+        base = f"{scratch_dir}/{len(parts)}"
+        for start, end in parts:
+            land(f"{base}/landing", MIXED_ARRIVALS[start:end], start=start)
+            if end == 12:
+                drain(spark, f"{base}/landing")
+            found = run_reports_stream(spark, f"{base}/landing", f"{base}/job", fmt="csv")
+        counts.append({r.report: r.rows for r in found.collect()})
+        assert late_rows_dropped(spark, f"{base}/job") == 1
+    assert counts[0] == counts[1] and counts[0]["speedfines"] == 37 and counts[0]["accidents"] == 18
+
+
+def test_file_that_lands_after_its_arrival_was_handled_is_judged_as_later(spark, scratch_dir):
+    land(f"{scratch_dir}/landing", [[stop(100)], [stop(200)]])
+    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate")
+    land(f"{scratch_dir}/landing", [[stop(150, 2), stop(230, 2)]], start=1, name="second-half")
+    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate")
+    assert [(r.time, r.vid) for r in read_late(spark, f"{scratch_dir}/gate").collect()] == [(150, 2)]
+    marks = {r.max_time: (r.rows, r.late_rows) for r in read_marks(spark, f"{scratch_dir}/gate").collect()}
+    assert marks == {100: (1, 0), 230: (3, 1)}
 
 
 def test_filters_stay_above_the_watermark(spark, scratch_dir, capsys):
     land(f"{scratch_dir}/landing", [[stop(0)]])
-    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate", f"{scratch_dir}/ck/gate")
+    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate")
     capsys.readouterr()
     sr.accident_alerts_stream(read_on_time(spark, f"{scratch_dir}/gate")).explain(True)
     text = capsys.readouterr().out
@@ -139,7 +178,7 @@ def test_keyed_tables_are_unchanged_by_a_replay(spark, scratch_dir):
 
     land(f"{scratch_dir}/landing", [[stop(t) for t in (0, 30)], [stop(t) for t in (60, 90, 120)], [(400, 2, 50, 3, 9)]])
     drain(spark, f"{scratch_dir}/landing")
-    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate", f"{scratch_dir}/ck/gate")
+    gate_feed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gate")
     snapshots = []
     for attempt in range(2):
         # The second pass replays every arrival from a fresh checkpoint into the same tables.
