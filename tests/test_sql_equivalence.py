@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from roadpulse.plans import routes
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 CASES = [
@@ -31,7 +32,8 @@ CASES = [
 ] + [
     ("sources.ingest", n)
     for n in ["ingest_report_lines", "ingest_valid_report_lines", "quarantine_report_lines", "file_validation_summary"]
-] + [("plans.jobs", "fines_by_highway"), ("plans.jobs", "run_reports_files"), ("plans.incidents", "incident_clusters"), ("plans.incidents", "jam_extents")]
+] + [("plans.tolls", "segment_toll_notices"), ("plans.fleets", "fleet_report"),
+    ("plans.jobs", "fines_by_highway"), ("plans.jobs", "run_reports_files"), ("plans.incidents", "incident_clusters"), ("plans.incidents", "jam_extents")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -42,3 +44,11 @@ def test_query_equals_sql(spark, scale, module, name):
     actual = spark_rows(getattr(mod, f"{name}_job")(spark, tables))
     expected = duckdb_rows(getattr(mod, f"{name.upper()}_SQL"), tables)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_route_times_equal_sql(spark, scale):
+    # Sums of decimals often end halfway between two rounded values, so they are compared by difference.
+    actual = {r[:5]: r[5] for r in spark_rows(routes.route_travel_times_job(spark, data_dir(scale)))}
+    expected = {r[:5]: r[5] for r in duckdb_rows(routes.ROUTE_TRAVEL_TIMES_SQL, data_dir(scale))}
+    assert actual == pytest.approx(expected, rel=1e-9) and expected
