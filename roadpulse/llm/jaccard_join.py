@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,14 +149,24 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Documents without words are kept, once for each id. All columns stay as they are.
     """
-    found = similar_documents(docs, id_col, text_col, percent)
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    kept = found.groupBy(F.coalesce("component", "row_key").alias("component"), F.isnull("component").alias("empty")).agg(
-        F.min(order).alias("first")
+    found = similar_documents(docs, id_col, text_col, percent).select(
+        "doc_id", "row_key", F.coalesce("component", "row_key").alias("component"), F.isnull("component").alias("empty")
     )
-    keys = kept.select(F.col("first.row_key").alias("__row_key"))
+    found = found.checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = found.groupBy("component", "empty").agg(F.min(order).alias("first"), F.count("*").alias("rows")).checkpoint()
+    # Rows that are alone in their group stay without a shuffle of their texts.
+    grouped = key_bitmap(found.join(groups.where("rows > 1"), ["component", "empty"], "left_semi"), "row_key")
+
+    @F.pandas_udf("boolean")
+    def maybe_grouped(keys: pd.Series) -> pd.Series:
+        return pd.Series(maybe_in(grouped.value, keys.to_numpy()))
+
     keyed = docs.withColumn("__row_key", F.xxhash64(F.col(id_col), F.col(text_col)))
-    return keyed.join(keys, "__row_key", "left_semi").dropDuplicates(["__row_key"]).drop("__row_key")
+    alone = keyed.where(~maybe_grouped("__row_key"))
+    firsts = groups.select(F.col("first.row_key").alias("__row_key"))
+    others = keyed.where(maybe_grouped("__row_key")).join(firsts, "__row_key", "left_semi").dropDuplicates(["__row_key"])
+    return alone.unionByName(others).drop("__row_key")
 
 
 def _may_link(size: str, place: str, other_size: str, other_place: str, percent: int):
