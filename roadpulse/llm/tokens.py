@@ -83,10 +83,12 @@ def tokenize(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFr
     """
     lines = docs.sparkSession.sparkContext.broadcast(_rank_lines(ranks_path))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts):
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         codec = _encoder(lines.value)
-        return texts.map(lambda t: np.array(codec.encode(t or ""), np.int32))
+        ids = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return docs.withColumn("token_ids", encode(F.col(text_col)))
 
