@@ -13,7 +13,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 _STEP = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
