@@ -16,7 +16,7 @@ from roadpulse.session import shared_dir
 
 GENERALISE = 0.8
 REMOVE = 0.95
-#: Texts in which a word and an entity have to meet before their counts say anything.
+#: Documents in which a word and an entity have to meet before their counts say anything.
 LEAST_TEXTS = 3
 WORDS_BESIDE = 4
 _CHARS_BESIDE = 120
@@ -77,12 +77,12 @@ def _beside(text: Column, found: Column) -> Column:
 def disclosing_words(near: DataFrame, texts: DataFrame, total: int) -> DataFrame:
     """(entity, term, share): how much of the entity's information each word beside it discloses.
 
-    ``near`` has (text_key, entity, term), ``texts`` every document's text. Words and entities that meet in
-    fewer than LEAST_TEXTS texts are left out.
+    ``near`` has (text_key, copies, entity, term), ``texts`` every document's text. Each copy of a text counts.
+    Words and entities that meet in fewer than LEAST_TEXTS documents are left out.
     """
-    met = near.select("text_key", "entity", "term").distinct()
-    pairs = met.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_TEXTS).checkpoint()
-    entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
+    met = near.select("text_key", "copies", "entity", "term").distinct()
+    pairs = met.groupBy("entity", "term").agg(F.sum("copies").alias("together")).where(F.col("together") >= LEAST_TEXTS).checkpoint()
+    entities = near.select("text_key", "copies", "entity").distinct().groupBy("entity").agg(F.sum("copies").alias("of_entity"))
     terms = pairs.select("term").distinct()
     n_terms = terms.count()
     terms = F.broadcast(terms) if n_terms <= _FEW_WORDS else terms
@@ -101,7 +101,8 @@ def _examined(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, D
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text", personal_spans(F.col("text")).alias("base"))
     found = found.withColumn("near", F.when(F.size("base") > 0, _beside(F.col("text"), F.col("base")))).drop("text").checkpoint()
-    near = found.where("near is not null").select("text_key", F.explode("near").alias("n")).select("text_key", "n.*").distinct()
+    texts = found.where("near is not null").groupBy("text_key").agg(F.count("*").alias("copies"), F.first("near").alias("near"))
+    near = texts.select("text_key", "copies", F.explode("near").alias("n")).select("text_key", "copies", "n.*").distinct()
     risks = disclosing_words(near, rows.select("text"), found.count()).where(F.col("share") >= GENERALISE)
     worst = near.join(risks, ["entity", "term"]).groupBy("text_key", "start", "end").agg(F.max("share").alias("share"))
     kind = F.when(F.col("share") >= REMOVE, "removed").otherwise("general")

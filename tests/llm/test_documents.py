@@ -154,6 +154,15 @@ def test_telling_words_are_masked(spark):
     assert out[5] == rows[5][1] and out[60] is None
 
 
+def test_telling_words_in_copies_are_masked(spark):
+    # An invented address and name that occur in exact copies of one text, and others in copies and one more text.
+    texts = ["ask our Zanzibar desk or kim@x.example today"] * 5 + ["ask our Samarkand desk or lee@y.example today"] * 5
+    texts += ["ask the Samarkand people or lee@y.example soon"] + [f"ask our other desk or people today or soon {i}" for i in range(60)]
+    out = sanitised(spark.createDataFrame([(i, t, "en", "s", "") for i, t in enumerate(texts)], COLUMNS)).collect()
+    assert len(out) == len(texts) and not any("Zanzibar" in r.text or "Samarkand" in r.text for r in out)
+    assert all("desk" in r.text for r in out if r.doc_id < 10)
+
+
 def test_secrets_by_owner(spark):
     # Invented strings: one that five owners copied, one that a single owner has.
     copied, own = "Ab1" * 10, "Zx9" * 10
