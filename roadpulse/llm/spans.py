@@ -18,7 +18,7 @@ def no_spans() -> Column:
     return F.array().cast(f"array<{SPAN}>")
 
 
-def spans(text: Column, pattern: str, kind: str, rank: int, holds: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
+def spans(text: Column, pattern: str | Column, kind: str, rank: int, holds: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
     """All leftmost, non-overlapping matches whose value (a group of the match) passes ``holds``."""
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -45,6 +45,20 @@ def count_of(found: Column, kind: str) -> Column:
     return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
 
 
+def blanked(text: Column, found: Column) -> Column:
+    """The text with a space for each character of a span, so all others keep their places."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+    def add(done: Column, s: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"]))
+        blank = F.repeat(F.lit(" "), F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], done["at"])))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], F.array(gap, blank)).alias("out"))
+
+    return F.aggregate(
+        F.array_sort(found), start, add, lambda d: F.concat(F.array_join(d["out"], ""), F.substring(text, d["at"] + 1, F.length(text)))
+    )
+
+
 def replaced(text: Column, found: Column, instead: Callable[[Column], Column]) -> Column:
     """The text with each span replaced; of spans that overlap, only the first one's text stands for all."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))

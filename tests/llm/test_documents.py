@@ -163,6 +163,17 @@ def test_telling_words_in_copies_are_masked(spark):
     assert all("desk" in r.text for r in out if r.doc_id < 10)
 
 
+def test_telling_words_are_masked_throughout_the_text(spark):
+    # An invented address whose owner's names stand first, far away, in brackets, at a line's end and in the line above.
+    far = " ".join(["plain words that say nothing at all"] * 20)
+    texts = [f"Quentin wrote part {i}. {far} (Bo) and QUENTIN\n{far}\nQuentin\nquentin@x.example" for i in range(4)]
+    texts += [f"part {i} wrote and {far}, see there for nothing" for i in range(60)]
+    out = {r.doc_id: r.text for r in sanitised(spark.createDataFrame([(i, t, "en", "s", "") for i, t in enumerate(texts)], COLUMNS)).collect()}
+    for i in range(4):
+        assert "quentin" not in out[i].lower() and "Bo" not in out[i] and out[i].count(far) == 2 and "[email]" in out[i]
+    assert all(out[i] == texts[i] for i in range(4, 64))
+
+
 def test_secrets_by_owner(spark):
     # Invented strings: one that five owners copied, one that a single owner has.
     copied, own = "Ab1" * 10, "Zx9" * 10
