@@ -204,6 +204,23 @@ def test_licences(spark):
     assert found == {0: ("Apache-2.0", 1), 1: ("", 0), 2: ("", 0)}
 
 
+def test_licences_within_longer_lines_and_by_version(spark):
+    terms = "This is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "Copyright 2020 Example Authors. Licensed under the Apache License, Version 2.0. See LICENSE.": "Apache-2.0",
+        "# Licensed under the Apache\n# License, Version 2.0 by us": "Apache-2.0",
+        terms.format("General", 2): "GPL-2.0",
+        terms.format("General", 3): "GPL-3.0",
+        terms.format("Lesser General", "2.1"): "LGPL-2.1",
+        terms.format("Affero General", 3): "AGPL-3.0",
+        "Subject to the terms of the Mozilla Public License, v. 2.0, or released under the MIT license, as you like": "MIT,MPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "The general public may see the MIT museum under the bridge.": "",
+    }
+    found = licences(spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], COLUMNS)).collect()
+    assert {r.doc_id: r.licences for r in found} == dict(enumerate(texts.values()))
+
+
 def test_empty_tables(empty):
     assert os.path.exists(ranks_path())
     for run in (similar_documents, one_of_each, edited_fingerprints, personal_data_report, sanitised, secrets_report, mix_report, mixed, licences):
