@@ -1,6 +1,6 @@
 """Toxicity by a chain of linear classifiers.
 
-Categories are predicted one after the other. Each classifier sees which telling words a text holds and
+Categories are predicted one after the other. Each classifier sees which words a text holds and
 the probabilities that the categories before it got; in training, those come from models that did not see
 the document. The last category is toxicity as a whole, learned from the labels. The earlier ones are
 kinds of abuse: a toxic document belongs to a kind if it uses one of the kind's words.
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.shingles import text_slices, word_hashes
-from roadpulse.llm.training import fit_logistic, labelled_sample, probability
+from roadpulse.llm.training import Held, fit_sparse_logistic, labelled_sample, probability
 
 TRAIN_DOCS = 16_000
-WORDS = 200
+#: A word counts if so many different texts of the sample hold it.
+LEAST_TEXTS = 5
 FOLDS = 4
 THRESHOLD = 0.3
 RIDGE = 0.2
@@ -55,50 +56,67 @@ def _holds(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     return out
 
 
+def _held(texts: pa.Array, vocabulary: np.ndarray) -> Held:
+    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row, words, firsts in _words(texts):
+        text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)) + row
+        place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+        hit = vocabulary[place] == words
+        pairs = np.unique(text[hit] * len(vocabulary) + place[hit])
+        rows.append(pairs // len(vocabulary))
+        columns.append(pairs % len(vocabulary))
+    return Held(np.concatenate(rows), np.concatenate(columns), len(vocabulary), np.zeros((len(texts), 0)))
+
+
 class ToxicityModel(NamedTuple):
     vocabulary: np.ndarray
     chain: list[np.ndarray]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A column of probabilities for each category of the chain."""
-        x = _holds(texts, self.vocabulary)
+        x = _held(texts, self.vocabulary)
         for weights in self.chain:
-            x = np.column_stack([x, probability(np.column_stack([x, np.ones(len(x))]) @ weights)])
-        return x[:, len(self.vocabulary) :]
+            x = x._replace(more=np.column_stack([x.more, probability(x.times(weights))]))
+        return x.more
 
 
-def _telling_words(texts: pa.Array, toxic: np.ndarray, count: int) -> np.ndarray:
-    """The words whose share among toxic texts exceeds that among others most surely."""
-    found = []
-    for row, words, firsts in _words(texts):
-        text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)) + row
-        found.append(np.unique(np.rec.fromarrays([words, text], names="word,text")))
-    found = np.concatenate(found)
-    words, of = np.unique(found["word"], return_inverse=True)
-    bad = np.bincount(of, toxic[found["text"]], minlength=len(words))
-    total = np.bincount(of, minlength=len(words))
-    n_bad, n = max(toxic.sum(), 1), len(toxic)
-    spread = (total + 1) / n
-    surely = (bad / n_bad - (total - bad) / max(n - n_bad, 1)) / np.sqrt(spread * (1 - spread).clip(1e-9) * (1 / n_bad + 1 / max(n - n_bad, 1)))
-    return np.sort(words[np.argsort(-np.where(total >= 5, surely, -np.inf), kind="stable")[:count]])
+def _known_words(texts: pa.Array) -> np.ndarray:
+    """The words that at least LEAST_TEXTS texts hold."""
+    found = [np.zeros(0, np.uint64)]
+    for _, words, firsts in _words(texts):
+        text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        order = np.lexsort((words, text))
+        words, text = words[order], text[order]
+        found.append(words[np.r_[True, (words[1:] != words[:-1]) | (text[1:] != text[:-1])][: len(words)]])
+    words, total = np.unique(np.concatenate(found), return_counts=True)
+    known = words[total >= LEAST_TEXTS]
+    return known if len(known) else np.zeros(1, np.uint64)
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """The chain over KINDS and toxicity; without both labels every probability is near that of the one given."""
-    vocabulary = _telling_words(texts, toxic, WORDS) if len(texts) else np.zeros(1, np.uint64)
+    """The chain over KINDS and toxicity; without both labels every probability is near that of the one given.
+
+    Copies of a text with the same label count once.
+    """
+    once = pa.table({"text": texts, "toxic": toxic, "row": np.arange(len(texts))}).group_by(["text", "toxic"]).aggregate([("row", "min")])
+    kept = np.sort(once["row_min"].to_numpy())
+    texts, toxic = texts.take(pa.array(kept)), toxic[kept]
+    vocabulary = _known_words(texts)
     if len(np.unique(toxic)) < 2:
         certain = 10.0 if len(toxic) and toxic[0] else -10.0
         return ToxicityModel(vocabulary, [np.r_[np.zeros(len(vocabulary) + k), certain] for k in range(len(KINDS) + 1)])
-    x, chain = _holds(texts, vocabulary).astype(float), []
-    fold = np.arange(len(x)) % FOLDS
+    x, chain = _held(texts, vocabulary), []
+    fold = np.arange(len(toxic)) % FOLDS
     for words in (*KINDS.values(), None):
         y = toxic if words is None else toxic * _holds(texts, np.sort(_hashes(words))).any(axis=1)
-        chain.append(fit_logistic(x, y, RIDGE))
-        unseen = np.zeros(len(x))
+        chain.append(fit_sparse_logistic(x, y, np.ones(len(y)), RIDGE))
+        if words is None:
+            break
+        unseen = np.zeros(len(y))
         for k in range(FOLDS):
-            part = fit_logistic(x[fold != k], y[fold != k], RIDGE)
-            unseen[fold == k] = probability(np.column_stack([x[fold == k], np.ones((fold == k).sum())]) @ part)
-        x = np.column_stack([x, unseen])
+            part = fit_sparse_logistic(x, y, (fold != k).astype(float), RIDGE)
+            unseen[fold == k] = probability(x.times(part))[fold == k]
+        x = x._replace(more=np.column_stack([x.more, unseen]))
     return ToxicityModel(vocabulary, chain)
 
 

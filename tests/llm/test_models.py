@@ -3,12 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadpulse.llm.line_quality import marginals, quality_report
-from roadpulse.llm.toxicity import score_toxicity
+from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
 from roadpulse.llm.training import held_out
 from roadpulse.llm.vector_search import nearest_neighbours
 from roadpulse.sources.tables import read_table
@@ -33,6 +34,18 @@ def test_toxicity_on_held_out_documents(spark, tables):
     assert true[found == 1].mean() > 0.95 and found[true == 1].mean() > 0.8
 
 
+def test_toxicity_despite_copies_of_a_long_text():
+    # Invented words: one long toxic text with many copies, and a rarer word of abuse in other toxic texts.
+    rng = np.random.default_rng(2)
+    letters = lambda i: "".join(chr(97 + int(c)) for c in f"{i:04d}")
+    plain = lambda: " ".join("o" + letters(i) for i in rng.integers(0, 500, 20))
+    long = " ".join("o" + letters(i) for i in range(300))
+    texts = [long] * 400 + [f"{plain()} grumblefink" for _ in range(60)] + [plain() for _ in range(600)]
+    model = fit_toxicity(pa.array(texts), np.r_[np.ones(460), np.zeros(600)])
+    found = model.predict(pa.array([f"{plain()} grumblefink" for _ in range(50)] + [plain() for _ in range(50)]))[:, -1] >= 0.3
+    assert found[:50].mean() > 0.9 and found[50:].mean() < 0.1
+
+
 def test_marginals_equal_enumeration():
     speaks, stay = np.array([0.5, -1.0, 2.0, 0.3]), np.array([0.7, 1.1])
     good, pairs = marginals(speaks, np.array([0, 3, 4]), stay)
