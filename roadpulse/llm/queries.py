@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.llm.fingerprints import edited_fingerprints
 from roadpulse.llm.jaccard_join import similar_documents
+from roadpulse.llm.lexical_search import search
 from roadpulse.llm.licences import licences
 from roadpulse.llm.line_quality import quality_report
 from roadpulse.llm.mixing import mix_report
@@ -75,3 +76,8 @@ def vector_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that every document names."""
     return licences(read_table(spark, tables_dir, "documents"))
+
+
+def lexical_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
