@@ -12,6 +12,7 @@ from roadpulse.streaming import reports as sr
 from roadpulse.streaming.feed import drain, gate_feed, read_late, read_marks, read_on_time
 from roadpulse.streaming.jobs import late_rows_dropped, run_reports_stream
 from roadpulse.streaming.runner import run_available
+from roadpulse.streaming.warnings import accident_warnings_stream
 
 BASE = pd.Timestamp("2027-01-06 08:00:00", tz="UTC")
 SCHEMA = pa.schema(
@@ -36,6 +37,11 @@ def land(landing: str, arrivals: list[list[tuple]], start: int = 0, name: str =
         os.utime(path, (stamp, stamp))
 
 
+def warnings(rows):
+    """Warnings need the on-time rows twice."""
+    return accident_warnings_stream(rows, rows)
+
+
 def run(spark, base, build):
     gate_feed(spark, f"{base}/landing", f"{base}/gate")
     run_available(build(read_on_time(spark, f"{base}/gate")), f"{base}/out", f"{base}/ck/out")
@@ -87,17 +93,25 @@ def test_lateness_marks_per_arrival(spark, scratch_dir):
 
 # A few vehicles that stop, speed and cross the zone over twelve arrivals; one row comes late and one twice.
 MIXED_ARRIVALS = [
-    [stop(t), stop(t, 2), (t, 3, 95, 52 + t // 30 % 5, 275000 + t * 45), (t, 4, 91, 7, 37000), (t, 4, 91, 7, 37000)]
+    [stop(t), stop(t, 2), (t, 3, 95, min(52 + t // 30, 57), 275000 + t * 45), (t, 4, 91, 7, 37000), (t, 4, 91, 7, 37000)]
     + ([(t - 60, 5, 99, 7, 37000)] if t == 180 else [])
     for t in range(0, 360, 30)
 ]
 
 
+def test_vehicles_behind_a_stop_are_warned_once_per_alert(spark, scratch_dir):
+    behind = [(t, 7, 60, 0, 6000 - d) for t, d in ((89, 100), (90, 0), (90, 0), (119, 10560), (120, 5), (125, 10561), (149, -1), (149, 1))]
+    land(f"{scratch_dir}/landing", [[stop(0), stop(30), stop(60)], behind[:1], [stop(90), *behind[1:3]], behind[3:4], [stop(120), *behind[4:]]])
+    drain(spark, f"{scratch_dir}/landing")
+    warned = sorted((r.time, r.distance, r.stopped_since) for r in run(spark, scratch_dir, warnings).collect())
+    assert warned == [(90, 0, 0), (119, 10560, 0), (120, 5, 30), (149, 1, 30)]
+
+
 @pytest.mark.parametrize(
     "build",
     [
         sr.accident_alerts_stream, sr.average_speed_fines_stream, sr.segment_minute_stats_stream,
-        sr.speed_fines_per_5min_stream, sr.distinct_vehicles_per_minute_stream_approx, sr.dedupe_reports_stream,
+        sr.speed_fines_per_5min_stream, sr.distinct_vehicles_per_minute_stream_approx, sr.dedupe_reports_stream, warnings,
     ],
     ids=lambda f: f.__name__,
 )
