@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.operators.setops import union_all
 from roadpulse.plans.accidents import ACCIDENT_ALERTS_SQL, accident_alerts
 from roadpulse.plans.fines import AVERAGE_SPEED_FINES_SQL, average_speed_fines, speed_fines
 from roadpulse.schemas import (
@@ -92,26 +93,33 @@ def run_reports_text(spark: SparkSession, text_dir: str, out_dir: str) -> DataFr
     return run_reports(spark, accepted, out_dir, named_files=True)
 
 
+_TYPES = {"seg": "tinyint", "dir": "tinyint", "spd": "tinyint", "avg_spd": "double"}
+# Per report: its columns, and where the common layout's columns come from if not from one of the same name.
+_LAYOUTS = {
+    "speedfines": (SPEED_FINE_COLUMNS, {"time1": "time", "time2": "time", "speed": "spd"}),
+    "avgspeedfines": (AVERAGE_SPEED_FINE_COLUMNS, {"speed": "avg_spd"}),
+    "accidents": (ACCIDENT_COLUMNS, {}),
+}
+_COMMON = {"time1": "int", "time2": "int", "vid": "int", "xway": "int", "seg": "tinyint", "dir": "tinyint", "pos": "int", "speed": "double"}
+
+
+def in_common_layout(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of one of the three reports as report, time1, time2, vid, xway, seg, dir, pos, speed."""
+    columns, names = _LAYOUTS[name]
+    values = [
+        (F.col(names.get(c, c)) if names.get(c, c) in columns else F.lit(None)).cast(kind).alias(c) for c, kind in _COMMON.items()
+    ]
+    return rows.select(F.lit(name).alias("report"), *values)
+
+
+def read_report(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One of the three reports, as it was written without a header."""
+    return spark.read.schema(", ".join(f"{c} {_TYPES.get(c, 'int')}" for c in _LAYOUTS[name][0])).csv(path)
+
+
 def read_report_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The three named report files in one layout: report, time1, time2, vid, xway, seg, dir, pos, speed."""
-    layouts = {
-        "speedfines": (SPEED_FINE_COLUMNS, {"time1": "time", "time2": "time", "speed": "spd"}),
-        "avgspeedfines": (AVERAGE_SPEED_FINE_COLUMNS, {"speed": "avg_spd"}),
-        "accidents": (ACCIDENT_COLUMNS, {}),
-    }
-    types = {"seg": "tinyint", "dir": "tinyint", "spd": "tinyint", "avg_spd": "double"}
-    wanted = {"time1": "int", "time2": "int", "vid": "int", "xway": "int", "seg": "tinyint", "dir": "tinyint", "pos": "int", "speed": "double"}
-    found = None
-    for name, (columns, names) in layouts.items():
-        schema = ", ".join(f"{c} {types.get(c, 'int')}" for c in columns)
-        rows = spark.read.schema(schema).csv(f"{out_dir.rstrip('/')}/{name}.csv")
-        values = [
-            (F.col(names.get(c, c)) if names.get(c, c) in columns else F.lit(None)).cast(kind).alias(c)
-            for c, kind in wanted.items()
-        ]
-        rows = rows.select(F.lit(name).alias("report"), *values)
-        found = rows if found is None else found.unionByName(rows)
-    return found
+    return union_all([in_common_layout(name, read_report(spark, name, f"{out_dir.rstrip('/')}/{name}.csv")) for name in REPORT_NAMES])
 
 
 def run_reports_per_file(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _decoded(path: Column) -> Column:
+def decoded_path(path: Column) -> Column:
     """Paths come back percent-encoded; a plus sign in a name stands for itself."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
@@ -22,7 +22,7 @@ def lines_from_text(files: DataFrame, base: str = "") -> DataFrame:
     at = F.instr(path, prefix)
     drop_file = F.when(F.lit(bool(prefix)) & (at > 0), F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{prefix}') + {len(prefix)})")).otherwise(path)
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    exploded = files.select(_decoded(drop_file).alias("drop_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
+    exploded = files.select(decoded_path(drop_file).alias("drop_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
     return exploded.select("drop_file", (F.col("i") + 1).cast("int").alias("line_no"), "line")
 
 
@@ -44,4 +44,4 @@ def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Without line numbers, Spark can split a large file over many tasks. ``drop_file`` is the file's whole path.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-    return reader.text(path).select(_decoded(F.col("_metadata.file_path")).alias("drop_file"), F.col("value").alias("line"))
+    return reader.text(path).select(decoded_path(F.col("_metadata.file_path")).alias("drop_file"), F.col("value").alias("line"))

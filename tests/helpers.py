@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("position_reports", "report_feed", "report_lines", "vehicle_registry")
+TABLES = ("position_reports", "report_feed", "report_lines", "landed_lines", "vehicle_registry")
 
 
 def data_dir(scale: str) -> str:
