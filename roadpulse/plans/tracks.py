@@ -3,54 +3,68 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.columns import east, progress
+from roadpulse.functions.columns import progress
+from roadpulse.operators.filters import with_heading
 from roadpulse.operators.graph import connected_components
 from roadpulse.schemas import REPORT_COLUMNS
 from roadpulse.session import run_dir
 from roadpulse.sources.tables import read_reports
 
 
-def shared_id_tracks(reports: DataFrame, vid: int = 0, cadence: int = 30, reach: int = 1341) -> DataFrame:
-    """Chains the distinct reports of a shared id into tracks, where it is certain which one follows which.
-
-    A report can follow another one ``cadence`` seconds earlier on the same highway and heading if it lies 0 to
-    ``reach`` metres further on (1341 metres in 30 s are 100 mph). Two reports are linked if neither has another
-    candidate. Returns a row for each maximal chain: xway, east, time1, time2, pos1, pos2, reports; a report
-    without a link is a track alone.
+def report_spots(reports: DataFrame) -> DataFrame:
+    """Where reports came from: one row for each vid, highway, heading, time and place, with its number ``n`` of distinct reports.
 
-    Reports first shrink to one row for each place and time with their number, so a report meets at most
-    ``reach`` + 1 others however many devices stand together. They meet in cells of ``reach`` metres and one
-    second; the id itself is never a key.
+    ``at`` is the place along the heading; ``id`` holds all of these, time first.
     """
-    spark = reports.sparkSession
-    distinct = reports.where(F.col("vid") == vid).select(*REPORT_COLUMNS).distinct()
-    spots = distinct.groupBy("xway", east("dir").alias("east"), F.col("time").cast("long").alias("time"), progress().alias("at")).agg(
-        F.count("*").alias("n")
-    )
-    path = f"{run_dir(spark, 'tracks')}/spots"
-    spots.write.parquet(path)
-    spots = spark.read.parquet(path).withColumn("id", F.struct("time", "xway", "east", "at"))
+    distinct = with_heading(reports.select(*REPORT_COLUMNS).distinct())
+    spots = distinct.groupBy("vid", "xway", "east", F.col("time").cast("long").alias("time"), progress().alias("at")).agg(F.count("*").alias("n"))
+    return spots.withColumn("id", F.struct("time", "vid", "xway", "east", "at"))
 
+
+def certain_links(spots: DataFrame, cadence: int = 30, reach: int = 1341) -> DataFrame:
+    """Pairs of reports (src, dst) of which it is certain that one follows the other.
+
+    A report can follow another one of its vid ``cadence`` seconds earlier on the same highway and heading if it
+    lies 0 to ``reach`` metres further on (1341 metres in 30 s are 100 mph). Two are linked if neither has
+    another candidate.
+
+    A spot meets at most ``reach`` + 1 others, however many devices stand together. They meet in cells of ``reach``
+    metres and one second, so a vid that many devices share is spread over many tasks.
+    """
     cell = F.floor(F.col("at") / reach)
-    first = spots.select("xway", "east", F.col("id").alias("src"), F.col("at").alias("from"), F.col("n").alias("before"),
-                         (F.col("time") + cadence).alias("time"), F.explode(F.array(cell, cell + 1)).alias("cell"))
-    then = spots.select("xway", "east", "time", cell.alias("cell"), F.col("id").alias("dst"), "at", F.col("n").alias("after"))
-    able = first.join(then, ["xway", "east", "time", "cell"]).where((F.col("at") - F.col("from")).between(0, reach))
+    first = spots.select(
+        "vid", "xway", "east", F.col("id").alias("src"), F.col("at").alias("from"), F.col("n").alias("before"),
+        (F.col("time") + cadence).alias("time"), F.explode(F.array(cell, cell + 1)).alias("cell"),
+    )
+    then = spots.select("vid", "xway", "east", "time", cell.alias("cell"), F.col("id").alias("dst"), "at", F.col("n").alias("after"))
+    able = first.join(then, ["vid", "xway", "east", "time", "cell"]).where((F.col("at") - F.col("from")).between(0, reach))
     ahead = able.groupBy("src").agg(F.sum("after").alias("n"), F.min("dst").alias("dst")).where("n = 1")
     behind = able.groupBy("dst").agg(F.sum("before").alias("n"), F.min("src").alias("src")).where("n = 1")
-    links = ahead.select("src", "dst").join(behind.select("src", "dst"), ["src", "dst"])
-    links = links.select("src", "dst")
+    return ahead.select("src", "dst").join(behind.select("src", "dst"), ["src", "dst"])
+
+
+def shared_id_tracks(reports: DataFrame, vid: int = 0, cadence: int = 30, reach: int = 1341) -> DataFrame:
+    """Chains the distinct reports of a shared id into tracks, where it is certain which one follows which.
+
+    Returns a row for each maximal chain of linked reports: xway, east, time1, time2, pos1, pos2, reports. A
+    report without a link is a track alone.
+    """
+    spark = reports.sparkSession
+    folder = run_dir(spark, "tracks")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-    links_path = f"{path}-links"
-    links.write.parquet(links_path)
-    links = spark.read.parquet(links_path)
+    spots = kept(report_spots(reports.where(F.col("vid") == vid)), "spots")
+    links = kept(certain_links(spots, cadence, reach), "links")
     linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     chains = connected_components(linked, links).groupBy("component").agg(F.max("id").alias("last"), F.count("*").alias("reports"))
-    chains = chains.select(F.col("component").alias("first"), "last", "reports")
+    one = F.lit(1).cast("long")
     alone = spots.join(linked, "id", "left_anti").select(
-        F.col("id").alias("first"), F.col("id").alias("last"), F.lit(1).cast("long").alias("reports"), F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy")
+        F.col("id").alias("first"), F.col("id").alias("last"), one.alias("reports"), F.explode(F.sequence(one, "n")).alias("copy")
     )
-    tracks = chains.unionByName(alone.drop("copy"))
+    tracks = chains.withColumnRenamed("component", "first").unionByName(alone.drop("copy"))
     pos = lambda end: F.when(F.col("first.east"), F.col(f"{end}.at")).otherwise(-F.col(f"{end}.at")).cast("int")
     return tracks.select(
         "first.xway", "first.east", F.col("first.time").cast("int").alias("time1"), F.col("last.time").cast("int").alias("time2"),
@@ -83,3 +97,60 @@ FROM chain c JOIN d a ON a.id = c.first JOIN d b ON b.id = c.last WHERE c.last N
 
 def shared_id_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_id_tracks(read_reports(spark, tables_dir))
+
+
+def segment_traffic_load(reports: DataFrame, segment: int = 5280, slot: int = 900, cadence: int = 30, reach: int = 1341) -> DataFrame:
+    """Metres and seconds driven on every segment in every slot of time, eastbound and westbound side by side.
+
+    A move leads from a report to the one that certainly follows it, at constant speed. It is cut at the borders
+    of segments, and each piece counts for its own with its share of the time; a vehicle that stands counts where
+    it is. The slot is that of the move's start. Returns xway, segment, slot and for both headings metres and seconds.
+    """
+    links = certain_links(report_spots(reports), cadence, reach)
+    back = F.when(F.col("src.east"), 1).otherwise(-1)
+    moves = links.select(
+        "src.xway", "src.east", (F.floor(F.col("src.time") / slot) * slot).cast("int").alias("slot"),
+        F.least(F.col("src.at") * back, F.col("dst.at") * back).alias("lo"), F.greatest(F.col("src.at") * back, F.col("dst.at") * back).alias("hi"),
+    )
+    number = lambda pos: F.floor(pos / segment)
+    last = F.when(F.col("hi") > F.col("lo"), number(F.col("hi") - 1)).otherwise(number(F.col("lo")))
+    pieces = moves.withColumn("segment", F.explode(F.sequence(number(F.col("lo")), last)))
+    metres = F.least("hi", (F.col("segment") + 1) * segment) - F.greatest("lo", F.col("segment") * segment)
+    pieces = pieces.withColumn("metres", metres).withColumn(
+        "seconds", F.when(F.col("hi") > F.col("lo"), F.lit(float(cadence)) * F.col("metres") / (F.col("hi") - F.col("lo"))).otherwise(F.lit(float(cadence)))
+    )
+    total = lambda value, east, zero: F.sum(F.when(F.col("east") == east, F.col(value)).otherwise(zero)).alias(f"{'east' if east else 'west'}_{value}")
+    return pieces.groupBy("xway", F.col("segment").cast("int").alias("segment"), "slot").agg(
+        *[total(value, east, zero) for east in (True, False) for value, zero in (("metres", F.lit(0)), ("seconds", F.lit(0.0)))]
+    )
+
+
+SEGMENT_TRAFFIC_LOAD_SQL = """
+WITH d AS (
+  SELECT row_number() OVER () AS id, vid, xway, dir = 0 AS east, time, pos, CASE WHEN dir = 0 THEN pos ELSE -pos END AS at
+  FROM (SELECT DISTINCT time, vid, spd, xway, lane, dir, seg, pos FROM position_reports)
+),
+able AS (
+  SELECT r.id AS r, s.id AS s, r.xway, r.east, r.time, least(r.pos, s.pos) AS lo, greatest(r.pos, s.pos) AS hi FROM d r JOIN d s
+    ON s.vid = r.vid AND s.xway = r.xway AND s.east = r.east AND s.time = r.time + 30 AND s.at - r.at BETWEEN 0 AND 1341
+),
+moves AS (
+  SELECT * FROM able WHERE r IN (SELECT r FROM able GROUP BY r HAVING COUNT(*) = 1)
+                       AND s IN (SELECT s FROM able GROUP BY s HAVING COUNT(*) = 1)
+),
+pieces AS (
+  SELECT xway, east, CAST(900 * floor(time / 900) AS INTEGER) AS slot, lo, hi, n AS segment,
+         least(hi, 5280 * (n + 1)) - greatest(lo, 5280 * n) AS metres
+  FROM (SELECT *, unnest(range(CAST(floor(lo / 5280) AS BIGINT), CAST(floor(hi / 5280) AS BIGINT) + 1)) AS n FROM moves)
+)
+SELECT xway, CAST(segment AS INTEGER) AS segment, slot,
+  CAST(COALESCE(SUM(metres) FILTER (WHERE east), 0) AS BIGINT) AS east_metres,
+  COALESCE(SUM(CASE WHEN hi > lo THEN 30 * metres / (hi - lo) ELSE 30 END) FILTER (WHERE east), 0) AS east_seconds,
+  CAST(COALESCE(SUM(metres) FILTER (WHERE NOT east), 0) AS BIGINT) AS west_metres,
+  COALESCE(SUM(CASE WHEN hi > lo THEN 30 * metres / (hi - lo) ELSE 30 END) FILTER (WHERE NOT east), 0) AS west_seconds
+FROM pieces WHERE metres > 0 OR hi = lo GROUP BY xway, segment, slot
+"""
+
+
+def segment_traffic_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_traffic_load(read_reports(spark, tables_dir))

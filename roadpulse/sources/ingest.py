@@ -112,6 +112,16 @@ def file_validation_summary(lines: DataFrame) -> DataFrame:
     return summary.withColumn("status", F.when(F.col("rejected") == 0, "ok").otherwise("failed"))
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line by its number: its report, or the reason for its rejection and its text.
+
+    Returns line_no, the eight report fields, reason and rejected_line. Either the fields are null or the last two are.
+    """
+    parsed = parse_report_lines(lines)
+    accepted = F.col("reason").isNull()
+    return parsed.select("line_no", *[F.when(accepted, F.col(c)).alias(c) for c in REPORT_COLUMNS], "reason", F.when(~accepted, F.col("line")).alias("rejected_line"))
+
+
 def ingest_report_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_strict(read_report_lines(spark, tables_dir))
 
@@ -187,3 +197,10 @@ FILE_VALIDATION_SUMMARY_SQL = (
     " CASE WHEN COUNT(*) FILTER (WHERE reason IS NOT NULL) = 0 THEN 'ok' ELSE 'failed' END AS status"
     " FROM p GROUP BY drop_file"
 )
+
+# All lines as one file, in the order of their files and numbers.
+INGEST_ARCHIVE_FILE_SQL = (
+    "WITH p AS (" + PARSED_REPORT_LINES_SQL + ") SELECT row_number() OVER (ORDER BY drop_file, p.line_no) AS line_no, "
+    + ", ".join(f"CASE WHEN reason IS NULL THEN {c} END AS {c}" for c in REPORT_COLUMNS)
+    + ", reason, CASE WHEN reason IS NOT NULL THEN line END AS rejected_line FROM p"
+)

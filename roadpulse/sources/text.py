@@ -1,6 +1,6 @@
 """Raw text input: landed CSV files as (drop_file, line_no, line) rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,22 @@ def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     return reader.text(path).select(decoded_path(F.col("_metadata.file_path")).alias("drop_file"), F.col("value").alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files of any size under ``path`` as (drop_file, line_no, line), numbered from 1 in each file.
+
+    Spark reads a large file in splits, each in one task and in order. The lines of every split are counted
+    first; a running sum over a file's splits then says where each one starts, so no task sees a whole file.
+    Only a line feed ends a line.
+    """
+    files = spark.read.option("lineSep", "\n").text(path)
+    lines = files.select(
+        decoded_path(F.col("_metadata.file_path")).alias("drop_file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("drop_file", "split").agg(F.count("*").alias("lines"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("drop_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("drop_file", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("start"))
+    numbered = lines.join(starts, ["drop_file", "split"])
+    return numbered.select("drop_file", (F.col("at") + F.col("start") + 1).alias("line_no"), "line")

@@ -1,5 +1,7 @@
 """Running streaming queries to the end of the landed input, with restartable state."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,10 +31,19 @@ def run_batches(df: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    total = 0
+STATE_DDL = "batch bigint, watermark timestamp, operator string, state_rows bigint, state_bytes bigint, late_rows bigint"
+
+
+def state_sizes(query: StreamingQuery) -> list[tuple]:
+    """What each stateful operator of a query held after each of its last batches, in the order of STATE_DDL.
+
+    ``late_rows`` counts what the operator dropped below the watermark in that batch.
+    """
+    sizes = []
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        at = None if mark is None else datetime.fromisoformat(mark)
+        for number, op in enumerate(progress.get("stateOperators") or []):
+            name = f"{number}: {op['operatorName']}"
+            sizes.append((progress["batchId"], at, name, op["numRowsTotal"], op["memoryUsedBytes"], op["numRowsDroppedByWatermark"]))
+    return sizes

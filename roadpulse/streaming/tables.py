@@ -5,6 +5,7 @@ Handling a micro-batch again after a failure leaves the tables as they were.
 
 import zlib
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,39 +16,54 @@ from roadpulse.sources.files import file_exists
 from roadpulse.streaming.runner import run_batches
 
 ALERT_KEY = ["vid", "xway", "dir", "seg", "pos", "time1"]
+_ALERTS_DDL = "time1 int, time2 int, vid int, xway int, seg tinyint, dir tinyint, pos int, epoch string, hour int"
 POSITION_ORDER = ["time", "pos", "seg", "dir", "xway", "spd", "lane"]
 _VERSIONED = T.StructType([*REPORT_SCHEMA.fields, T.StructField("version", T.LongType())])
 
 
-def _read_epochs(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _alerts(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table_dir.rstrip("/"))
-    except AnalysisException:
+        return spark.read.schema(_ALERTS_DDL).parquet(table_dir.rstrip("/"))
+    except AnalysisException:  # nothing was written yet
         return None
 
 
+def alerts_of_hours(spark: SparkSession, table_dir: str, hours: list[int]) -> DataFrame | None:
+    """The table's alerts that start in some hours; other hours' files are not read."""
+    table = _alerts(spark, table_dir)
+    return None if table is None else table.where(F.col("hour").isin(hours))
+
+
 def merge_alerts(spark: SparkSession, alerts: DataFrame, table_dir: str, checkpoint: str):
     """Inserts the stream's new alerts into a table keyed by (vid, xway, dir, seg, pos, time1).
 
     An alert already present is left unchanged, so a key is stored once however
     often it is offered, also when the feed is replayed from a new checkpoint
     with other batch boundaries. A batch that runs again replaces its own folder.
+    The table is partitioned by the hour of time1, and a batch reads only its own
+    hours of it, so the work for a batch does not grow with the table's age.
     """
     table = table_dir.rstrip("/")
     run = f"run{zlib.crc32(checkpoint.encode()):08x}"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        existing = _read_epochs(spark, table)
-        fresh = batch.select(*ACCIDENT_COLUMNS).dropDuplicates(ALERT_KEY)
-        if existing is not None:
-            fresh = fresh.join(existing.where(F.col("epoch") != f"{run}-{epoch}").select(*ALERT_KEY), ALERT_KEY, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table}/epoch={run}-{epoch}")
+        hour = F.floor(F.col("time1") / 3600).cast("int")
+        fresh = batch.select(*ACCIDENT_COLUMNS).dropDuplicates(ALERT_KEY).withColumn("hour", hour).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            hours = [r.hour for r in fresh.select("hour").distinct().collect()]  # a few for each batch
+            existing = alerts_of_hours(spark, table, hours)
+            added = fresh
+            if existing is not None:
+                added = fresh.join(existing.where(F.col("epoch") != f"{run}-{epoch}").select("hour", *ALERT_KEY), ["hour", *ALERT_KEY], "left_anti")
+            added.write.mode("overwrite").partitionBy("hour").parquet(f"{table}/epoch={run}-{epoch}")
+        finally:
+            fresh.unpersist()
 
     return run_batches(alerts, handle, checkpoint)
 
 
 def read_alert_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir.rstrip("/")).select(*ACCIDENT_COLUMNS)
+    return spark.read.schema(_ALERTS_DDL).parquet(table_dir.rstrip("/")).select(*ACCIDENT_COLUMNS)
 
 
 def latest_report_per_vehicle(reports: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from roadpulse.sources.ingest import (
     parse_report_lines,
     quarantine,
 )
+from roadpulse.sources.text import read_numbered_lines
 
 # Raw lines made up for the test, covering accepted oddities and rejects.
 LINES = [
@@ -68,3 +69,23 @@ def test_strict_ingest_fails_whole_files(spark):
 def test_quarantine_keeps_line_text(spark):
     q = quarantine(parse_report_lines(_lines(spark))).where(F.col("reason") == "too_few_fields")
     assert "" in {r.line for r in q.collect()}
+
+
+def test_lines_of_a_file_read_in_many_splits_are_numbered_without_gaps(spark, scratch_dir):
+    lines = [["", "a\r", "é" * 50, "1,2", "x" * (i % 97)][i % 5] for i in range(4000)]
+    for name, count in (("one", 4000), ("two", 7), ("empty", 0)):
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write("".join(line + "\n" for line in lines[:count]))
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "100"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = read_numbered_lines(spark, scratch_dir)
+        assert rows.rdd.getNumPartitions() >= 8
+        found = {}
+        for r in rows.collect():
+            found.setdefault(r.drop_file.rsplit("/", 1)[1], []).append((r.line_no, r.line))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert {name: sorted(rows) for name, rows in found.items()} == {"one": list(enumerate(lines, 1)), "two": list(enumerate(lines[:7], 1))}

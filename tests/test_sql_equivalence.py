@@ -32,7 +32,7 @@ CASES = [
 ] + [
     ("sources.ingest", n)
     for n in ["ingest_report_lines", "ingest_valid_report_lines", "quarantine_report_lines", "file_validation_summary"]
-] + [("plans.tracks", "shared_id_tracks"), ("plans.tolls", "segment_toll_notices"), ("plans.fleets", "fleet_report"),
+] + [("plans.tracks", "shared_id_tracks"), ("plans.tracks", "segment_traffic_load"), ("plans.tolls", "segment_toll_notices"), ("plans.fleets", "fleet_report"),
     ("plans.jobs", "fines_by_highway"), ("plans.jobs", "run_reports_files"), ("plans.incidents", "incident_clusters"), ("plans.incidents", "jam_extents")]
 
 

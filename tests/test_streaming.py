@@ -1,6 +1,7 @@
 """Streams over small landed feeds: lateness, sessions and runs across arrivals, drain and restart."""
 
 import os
+import re
 
 import pandas as pd
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.streaming import reports as sr
 from roadpulse.streaming.feed import drain, gate_feed, read_late, read_marks, read_on_time
-from roadpulse.streaming.jobs import late_rows_dropped, run_reports_stream
+from roadpulse.streaming.jobs import late_rows_dropped, read_state_sizes, run_reports_stream
 from roadpulse.streaming.runner import run_available
 from roadpulse.streaming.warnings import accident_warnings_stream
 
@@ -139,6 +140,8 @@ def test_whole_job_resumes_and_writes_csv(spark, scratch_dir):
             found = run_reports_stream(spark, f"{base}/landing", f"{base}/job", fmt="csv")
         counts.append({r.report: r.rows for r in found.collect()})
         assert late_rows_dropped(spark, f"{base}/job") == 1
+        held = read_state_sizes(spark, f"{base}/job").groupBy("report").agg(F.max("state_rows"), F.max_by("state_rows", "batch")).collect()
+        assert {r[0]: (r[1] > 0, r[2]) for r in held} == {"avgspeedfines": (True, 0), "accidents": (True, 0)}
     assert counts[0] == counts[1] and counts[0]["speedfines"] == 37 and counts[0]["accidents"] == 18
 
 
@@ -186,9 +189,9 @@ def test_dedupe_keeps_first_arrival_even_within_one_batch(spark, scratch_dir):
     assert len(rows) == 1 and rows[0].first_arrived_at.replace(tzinfo=None) == BASE.tz_localize(None).to_pydatetime()
 
 
-def test_keyed_tables_are_unchanged_by_a_replay(spark, scratch_dir):
+def test_keyed_tables_are_unchanged_by_a_replay(spark, scratch_dir, capsys):
     from roadpulse.streaming.feed import read_feed
-    from roadpulse.streaming.tables import merge_alerts, read_alert_table, read_latest_positions, upsert_latest_positions
+    from roadpulse.streaming.tables import alerts_of_hours, merge_alerts, read_alert_table, read_latest_positions, upsert_latest_positions
 
     land(f"{scratch_dir}/landing", [[stop(t) for t in (0, 30)], [stop(t) for t in (60, 90, 120)], [(400, 2, 50, 3, 9)]])
     drain(spark, f"{scratch_dir}/landing")
@@ -207,5 +210,8 @@ def test_keyed_tables_are_unchanged_by_a_replay(spark, scratch_dir):
             )
         )
     assert snapshots[0] == snapshots[1]
+    capsys.readouterr()
+    alerts_of_hours(spark, f"{scratch_dir}/alerts", [0, 7]).explain()
+    assert re.search(r"PartitionFilters: \[[^]]*hour", capsys.readouterr().out)
     assert [(r[0], r[1]) for r in snapshots[0][0]] == [(0, 90), (30, 120)]
     assert {r[1]: r[0] for r in snapshots[0][1]} == {1: 120, 2: 400}
