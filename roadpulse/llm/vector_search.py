@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by inner product over balanced posting lists.
 
-Vectors are divided by the largest norm and given one more coordinate that brings them to length 1, so
-the largest inner product is the smallest distance. Centroids come from a bounded sample; clusters that
+Vectors are grouped by length, each group half as long as the one before. Within a group they are divided by
+its largest length and given one more coordinate that brings them to length 1, so the largest inner product is
+the smallest distance, and no vector is lost beside much longer ones. Centroids come from a bounded sample; clusters that
 grow beyond their share are split. Every vector goes to its nearest centroid's list, and those near a
 border also to the other lists about as near. Centroids are found by walking a graph of neighbouring
-centroids held in memory. A query reads the lists whose distance is within a ratio of the nearest one's.
+centroids held in memory. In each group of lengths, a query reads the lists whose distance is within a ratio of
+the nearest one's. A query that finds too few vectors there reads all lists, which gives the exact answer.
 
 Long lists and lists with many queries are dealt out in blocks, so no task holds a whole list. Of equal
 vectors, only the smallest ids can be among the nearest found; the others are left out early.
@@ -95,6 +97,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), -1)
 
 
+def _lengths(x: np.ndarray) -> np.ndarray:
+    """Lengths of vectors, also where squares would leave the range of a double."""
+    most = np.abs(x).max(axis=1)
+    return most * np.linalg.norm(x / most[:, None], axis=1)
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Rows with an id and a vector that is neither null, empty nor zero and holds finite numbers alone."""
     fine = F.forall(F.col("v"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -106,19 +114,21 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", exact: bool = False
 ) -> DataFrame:
     """For each query the ``count`` vectors of largest inner product: query_id, rank, vec_id, score.
 
     ``queries`` has the columns of ``vectors``; a query never finds its own id. Scores are inner products of
     the original vectors in double precision, ties go to the smaller id. Vectors that are null, empty, zero
     or hold null or non-finite components take no part, nor do rows without an id, nor vectors of another
-    length than most of the sample. Every other vector is indexed. Repeated rows count once.
+    length than most. Every other vector is indexed. Repeated rows count once. A query finds ``count`` vectors if
+    there are as many. With ``exact``, every query reads all lists, so the result is exact.
     """
     shared_dir(vectors.sparkSession)
     sc = vectors.sparkSession.sparkContext
     base, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
+    most = F.array_max(F.transform("v", lambda x: F.abs(x)))
+    norm = most * F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / most) * (x / most)))
     sizes = base.groupBy(F.size("v").alias("n")).agg(F.count("*").alias("rows"), F.max(norm).alias("norm")).orderBy(F.desc("rows"), "n").head()
     schema = "query_id long, rank int, vec_id long, score double"
     if sizes is None:
@@ -126,8 +136,12 @@ def nearest_neighbours(
     width, total, longest = sizes
     base, asked = base.where(F.size("v") == width), asked.where(F.size("v") == width)
 
+    def halvings(x: np.ndarray) -> np.ndarray:
+        """How often the largest length can be halved before it falls below a vector's own."""
+        return np.maximum(0, np.floor(np.log2(longest) - np.log2(_lengths(x)))).astype(np.int64)
+
     def lifted(x: np.ndarray) -> np.ndarray:
-        x = x / longest
+        x = x / np.ldexp(longest, -halvings(x))[:, None]
         return np.concatenate([x, np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1, keepdims=True)))], axis=1).astype(np.float32)
 
     picked = base.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(int(1.2e6 * SAMPLE / total) + 1)).select("v").limit(SAMPLE).toArrow()
@@ -151,23 +165,45 @@ def nearest_neighbours(
             ids, x = batch["id"].to_numpy(), _matrix(batch["v"])
             keep = _smallest_ids(ids, x, count + 1)
             (row, place), found = lists_of(lifted(x[keep]), COPIES, BORDER_RATIO)
-            yield _rows(found[row, place], ids[keep][row], x[keep][row])
+            yield _rows(found[row, place] + MAX_LISTS * halvings(x[keep])[row], ids[keep][row], x[keep][row])
+
+    listed = "list int, id long, v array<double>"
+    posted = base.mapInArrow(post, listed).checkpoint()
+    lists = np.array([r[0] for r in posted.select("list").distinct().collect()], np.int64)  # MAX_LISTS for each group of lengths at most
+    groups = np.unique(lists // MAX_LISTS)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             x = _matrix(batch["v"])
-            direction = x / np.linalg.norm(x, axis=1, keepdims=True)
+            direction = x / _lengths(x)[:, None]
             (row, place), found = lists_of(np.concatenate([direction, np.zeros((len(x), 1))], axis=1).astype(np.float32), LISTS_READ, SEARCH_RATIO)
-            yield _rows(found[row, place], batch["id"].to_numpy()[row], x[row])
+            for group in groups:
+                yield _rows(found[row, place] + MAX_LISTS * group, batch["id"].to_numpy()[row], x[row])
+
+    def route_to_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch["v"])
+            for i, vec_id in enumerate(batch["id"].to_numpy()):
+                yield _rows(lists, np.full(len(lists), vec_id), np.repeat(x[i : i + 1], len(lists), axis=0))
 
-    listed = "list int, id long, v array<double>"
-    posted = base.mapInArrow(post, listed).checkpoint()
     asked = asked.dropDuplicates(["id"]).withColumn("same", F.xxhash64("v"))
     distinct = asked.groupBy("same").agg(F.first("v").alias("v")).select(F.col("same").alias("id"), "v")
-    routed = distinct.mapInArrow(route, listed).checkpoint()
+    found = _read_lists(posted, distinct.mapInArrow(route_to_all if exact else route, listed).checkpoint(), count + 1).checkpoint()
+    if not exact:
+        held = found.groupBy(F.col("same").alias("id")).agg(F.count("*").alias("n"))
+        short = distinct.join(held, "id", "left").where(F.coalesce("n", F.lit(0)) < min(count + 1, total)).select("id", "v").checkpoint()
+        if not short.isEmpty():
+            more = _read_lists(posted, short.mapInArrow(route_to_all, listed).checkpoint(), count + 1)
+            found = found.join(short.select(F.col("id").alias("same")), "same", "left_anti").unionByName(more)
+    answers = asked.select(F.col("id").alias("query_id"), "same").join(found, "same").where("vec_id <> query_id")
+    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return answers.withColumn("rank", ranked).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
+
+def _read_lists(posted: DataFrame, routed: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best vectors in the lists that each query was sent to: same, vec_id, score."""
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     grid = F.broadcast(blocks(posted, "vector_blocks").join(blocks(routed, "query_blocks"), "list"))  # a row for each list
     dealt = lambda rows, own, other: rows.join(grid, "list").select(
@@ -180,14 +216,11 @@ def nearest_neighbours(
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         if not vectors.num_rows or not queries.num_rows:
             return _FOUND.empty_table()
-        return _closest(vectors, queries, count + 1)
+        return _closest(vectors, queries, count)
 
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "same long, vec_id long, score double")
     best = Window.partitionBy("same").orderBy(F.desc("score"), "vec_id")
-    found = found.dropDuplicates(["same", "vec_id"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
-    answers = asked.select(F.col("id").alias("query_id"), "same").join(found, "same").where("vec_id <> query_id")
-    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return answers.withColumn("rank", ranked).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return found.dropDuplicates(["same", "vec_id"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).drop("place")
 
 
 _FOUND = pa.schema([("same", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])

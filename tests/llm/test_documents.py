@@ -226,3 +226,24 @@ def test_empty_tables(empty):
     for run in (similar_documents, one_of_each, edited_fingerprints, personal_data_report, sanitised, secrets_report, mix_report, mixed, licences):
         assert run(empty).count() == 0
     assert token_digests(empty, ranks_path()).count() == 0
+
+
+def test_texts_with_very_many_matches(spark):
+    # Invented addresses and tokens; the places of all of them are known.
+    many = 20_000
+    mails, tokens = [f"a{i}@ex{i % 7}.org" for i in range(many)], [f"token=abcdefghijkl{i}" for i in range(many)]
+    rows = [(1, " ".join(mails), "en", "s", None), (2, " ".join(tokens), "en", "s", None)]
+    table = spark.createDataFrame(rows, COLUMNS)
+
+    def digest(kind, words):
+        spans, at = [], 0
+        for word in words:
+            spans.append(f"{kind}:{at}:{at + len(word)}")
+            at += len(word) + 1
+        return hashlib.sha256(",".join(spans).encode()).hexdigest()
+
+    found = personal_data_report(table.where("doc_id = 1")).head()
+    assert (found.n_email, found.base_sha256) == (many, digest("email", mails))
+    found = secrets_report(table.where("doc_id = 2")).head()
+    assert (found.n_assign, found.base_sha256) == (many, digest("assign", tokens))
+    assert sanitised(table.where("doc_id = 1")).head().text == " ".join(["[email]"] * many)

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,42 @@ def test_vector_search_recall(spark):
     assert set(found) == set(range(0, 3000, 20)) and hits / (150 * 10) > 0.9
 
 
+def _nearest(x, ids, q, count):
+    score = (x[q] * x).sum(axis=1)
+    order = np.lexsort((ids, -score))
+    return [(int(ids[i]), score[i]) for i in order[: count + 1] if i != q][:count]
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_every_query_finds_enough_vectors_whatever_their_lengths(spark, exact):
+    # More lists than a query reads at first, one vector 10,000 times longer, and many copies beside a small cluster.
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(400, 12)), 50, axis=0) + 0.4 * rng.normal(size=(20_000, 12))
+    x[7] *= 10_000
+    x[3_000:9_000] = x[3_000]
+    x[9_000:9_006] = x[3_000] + 0.01 * rng.normal(size=(6, 12))
+    ids = np.arange(len(x)) * 3
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": ids, "embedding": x.tolist()})).repartition(4)
+    rows = nearest_neighbours(table, table.where("vec_id % 300 = 0"), exact=exact).orderBy("query_id", "rank").collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    hits = []
+    for q in range(0, len(x), 100):
+        true = _nearest(x, ids, q, 20)
+        got = found[ids[q]]
+        assert [rank for rank, _, _ in got] == list(range(1, 21))
+        assert np.allclose([score for _, _, score in got], [(x[q] * x[vec_id // 3]).sum() for _, vec_id, _ in got], rtol=1e-12)
+        hits.append(len({i for i, _ in true} & {i for _, i, _ in got}) / 20)
+    assert np.mean(hits) >= (1 if exact else 0.9)
+
+
+def test_vector_search_without_rows(spark):
+    table = spark.createDataFrame([(1, [1e-200, 0.0]), (2, [1e200, 1e200]), (3, [0.0, 0.0]), (4, None)], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+    assert [tuple(r)[:3] for r in nearest_neighbours(table, table).orderBy("query_id").collect()] == [(1, 1, 2), (2, 1, 1)]
+
+
 def test_pipeline_on_odd_rows(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out = corpus_pipeline.run(spark, tables)
