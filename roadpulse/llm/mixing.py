@@ -4,7 +4,7 @@ Each source's target says how often its words are taken on average. The whole pa
 from every document; the fraction is the chance of one more copy. The cube method turns these chances into
 whole decisions without changing each source's totals of documents and words: it moves the chances of a
 few documents at a time along a direction that leaves both totals as they are, until one of them is 0 or 1.
-Blocks of documents do so in parallel. The few that stay undecided in each block meet in new, fewer
+The largest documents are decided first, while there are many others that can make up for them. Blocks of documents do so in parallel. The few that stay undecided in each block meet in new, fewer
 blocks, and at last the two at most that a source has left are decided by chance.
 """
 
@@ -21,6 +21,8 @@ from roadpulse.session import shared_dir
 SOURCE_WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK = 20_000
+#: The largest documents of a block, each weighed against all others.
+LARGEST = 32
 _TINY = 1e-9
 
 
@@ -52,8 +54,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 
 def _flight(chances: np.ndarray, sizes: np.ndarray, seed: list[int], land: bool) -> np.ndarray:
     """Moves chances to 0 or 1, keeping their sum and their sum by size; at most two stay between, none if ``land``."""
-    p, s = chances.tolist(), sizes.tolist()
-    draws = iter(np.random.default_rng(seed).random(len(p) + 4).tolist())
+    rng = np.random.default_rng(seed)
+    p, s = _decide_largest(chances, sizes, rng).tolist(), sizes.tolist()
+    draws = iter(rng.random(len(p) + 4).tolist())
     active: list[int] = []
     for i in range(len(p)):
         if _TINY < p[i] < 1 - _TINY:
@@ -69,6 +72,26 @@ def _flight(chances: np.ndarray, sizes: np.ndarray, seed: list[int], land: bool)
     return np.array(p)
 
 
+def _decide_largest(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Moves the chances of the largest units to 0 or 1, and all others slightly, so that both sums stay."""
+    p = chances.copy()
+    for unit in np.argsort(-sizes, kind="stable")[:LARGEST]:
+        for draw in rng.random(64):  # others may reach 0 or 1 before it
+            free = np.flatnonzero((p > _TINY) & (p < 1 - _TINY))
+            if len(free) < 4 or not _TINY < p[unit] < 1 - _TINY:
+                break
+            fixed = np.stack([np.ones(len(free)), sizes[free] / max(1.0, sizes[free].max())])
+            step = (free == unit) - fixed.T @ np.linalg.pinv(fixed @ fixed.T) @ fixed[:, free == unit].ravel()
+            moving = np.abs(step) > _TINY
+            if not moving.any():
+                break
+            free, step = free[moving], step[moving]
+            up = np.min(np.where(step > 0, 1 - p[free], p[free]) / np.abs(step))
+            down = np.min(np.where(step > 0, p[free], 1 - p[free]) / np.abs(step))
+            p[free] = np.clip(p[free] + step * (up if draw * (up + down) < down else -down), 0, 1)
+    return np.where(p <= _TINY, 0.0, np.where(p >= 1 - _TINY, 1.0, p))
+
+
 def _move(p: list[float], active: list[int], u: tuple[float, ...], draw: float) -> list[int]:
     """One random step along u or against it, as far as the chances allow; their expected values stay."""
     up = min((1 - p[i]) / d if d > 0 else p[i] / -d for i, d in zip(active, u, strict=True) if d)

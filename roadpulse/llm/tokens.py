@@ -45,7 +45,9 @@ class ByteBPE:
             while start > cuts[-1]:
                 end = min(start + size, len(text))
                 before = self._boundaries(text, max(cuts[-1], start - size), end)
-                if common := before & self._boundaries(text, start, end):
+                common = before & self._boundaries(text, start, end)
+                # How white space is split depends on all that follows it, so no cut may come behind any.
+                if common := {at for at in common if not text[at - 1].isspace()}:
                     cuts.append(min(common))
                     break
                 if end == len(text):

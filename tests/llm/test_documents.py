@@ -100,9 +100,16 @@ def test_tokens_round_trip(docs):
     )
     assert Counter(map(tuple, token_digests(docs, ranks_path()).collect())) == expected
     assert all(r.token_ids == codec.encode_ordinary(r.text or "") for r in tokenize(docs, ranks_path()).collect())
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
+def test_texts_in_chunks_get_the_tokens_of_the_whole(name):
+    with open(os.path.join(os.path.dirname(ranks_path()), name)) as file:
+        ranks = load_ranks(file.readlines())
+    codec = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng, small = random.Random(4), ByteBPE(ranks, chunk=40, overlap=4)
     parts = ["a", "bc", "  ", " ", "\n", "\t ", "'s", "'ll", "1", "22", "!?", "é", "漢", "x" * 30, " " * 20, "😀"]
-    for _ in range(500):
+    for _ in range(5000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 60)))
         assert small.encode(text) == codec.encode_ordinary(text)
 
@@ -228,6 +235,12 @@ def test_empty_tables(empty):
     assert token_digests(empty, ranks_path()).count() == 0
 
 
+def test_sources_come_near_their_targets(spark):
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    taken = mix_report(documents).join(documents.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 0.03 * r.target for r in taken.collect())
+
+
 def test_texts_with_very_many_matches(spark):
     # Invented addresses and tokens; the places of all of them are known.
     many = 20_000
