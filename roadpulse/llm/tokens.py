@@ -1,9 +1,9 @@
 """Byte-level BPE over whole texts, long ones cut into chunks that overlap.
 
-A chunk border may fall inside a pre-token. Both neighbours therefore split the overlap into pre-tokens,
-each from its own start, and the text is cut at the first boundary that both have: from there on the
-split depends on what follows alone. Without such a boundary the overlap grows. The pieces between the
-cuts are encoded in parallel and joined, which gives the ids of the whole text.
+A chunk border may fall inside a pre-token. Each chunk is therefore split into pre-tokens from its own start
+to a little way into the next one, and the text is cut at the first boundary that both have: from there on the
+split depends on what follows alone. Without such a boundary the two chunks stay together. The pieces between
+the cuts are encoded in parallel and joined, which gives the ids of the whole text.
 """
 
 from __future__ import annotations
@@ -34,25 +34,25 @@ class ByteBPE:
         self._pattern, self._chunk, self._overlap = regex.compile(pattern), chunk, overlap
 
     def _boundaries(self, text: str, start: int, end: int) -> set[int]:
-        """Where pre-tokens begin in text[start:end], but for those that more text could move."""
+        """Where pre-tokens begin behind the start of text[start:end], if one begins there."""
         return {m.start() + start for m in self._pattern.finditer(text[start:end])} - {start}
 
     def cuts(self, text: str) -> list[int]:
-        """Places to cut the text at, one near each chunk's start, that are pre-token boundaries of the whole text."""
-        cuts = [0]
-        for start in range(self._chunk, len(text), self._chunk):
-            size = self._overlap
-            while start > cuts[-1]:
-                end = min(start + size, len(text))
-                before = self._boundaries(text, max(cuts[-1], start - size), end)
-                common = before & self._boundaries(text, start, end)
-                # How white space is split depends on all that follows it, so no cut may come behind any.
-                if common := {at for at in common if not text[at - 1].isspace()}:
-                    cuts.append(min(common))
-                    break
-                if end == len(text):
-                    break
-                size *= 2
+        """Places to cut the text at, one near each chunk's start, that are pre-token boundaries of the whole text.
+
+        From the first boundary that a chunk shares with the one before, its own boundaries are right as well.
+        """
+        reach = self._chunk + self._overlap
+        starts = range(0, len(text), self._chunk)
+        split = [self._boundaries(text, start, start + reach) for start in starts]  # each chunk on its own
+        cuts, right = [0], split[0]
+        for start, own in zip(starts[1:], split[1:], strict=True):
+            # How white space is split depends on what follows it, so no cut may come behind any.
+            if common := [at for at in right & own if at > cuts[-1] and not text[at - 1].isspace()]:
+                cuts.append(min(common))
+                right = own
+            else:
+                right = self._boundaries(text, cuts[-1], start + reach)  # the piece before goes on through this chunk
         return cuts
 
     def encode(self, text: str) -> list[int]:
