@@ -102,7 +102,7 @@ def similar_documents(
     shared = postings.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
     shared = shared.select("token").checkpoint()
     postings = _postings(rows.select("text"), common, percent, width, key_bitmap(shared, "token"))
-    postings = postings.join(shared, "token").checkpoint()
+    postings = postings.join(shared, "token").dropDuplicates(["token", "set_id"]).checkpoint()  # tasks post equal sets each
 
     first = F.struct("place", F.col("size").alias("pivot_size"), F.col("set_id").alias("pivot"))
     pivots = postings.groupBy("token").agg(F.min(first).alias("p")).select("token", "p.*").withColumnRenamed("place", "pivot_place")

@@ -39,6 +39,8 @@ def _gnu() -> list[Template]:
                 Template(name, f"Licensed under the {title}, version {number}.", keys),
                 Template(name, f"Licensed under the {title} v{number}.", (f"GNU {kind}", f"License v{number}")),
                 Template(name, f"Licensed under the {short}v{number}.", (f"the {short}v{number}",)),
+                Template(name, f"Licensed under the GNU {short} v{number}.", (f"GNU {short} v{number}",)),
+                Template(name, f"Licensed under the GNU {short} version {number}.", (f"GNU {short} version {number}",)),
                 Template(
                     name,
                     f"you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software "
@@ -76,7 +78,10 @@ _STATEMENTS = (
         "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         ("Apache License", "Version 2.0"),
     ),
+    Template("Apache-2.0", "Licensed under the Apache License 2.0.", ("Apache License 2.0",)),
+    Template("Apache-2.0", "Apache License Version 2.0, January 2004", ("Apache License Version 2.0", "January 2004")),
     Template("Apache-1.1", "Licensed under the Apache Software License, Version 1.1.", ("Apache Software", "Version 1.1")),
+    Template("MIT", "The MIT License (MIT)", ("MIT License (MIT)",)),
     Template("MIT", "Released under the MIT License.", ("MIT License",)),
     Template("MIT", "Licensed under the MIT License.", ("MIT License",)),
     Template("MIT", "This project is licensed under the terms of the MIT license.", ("MIT license",)),
@@ -125,8 +130,18 @@ _STATEMENTS = (
     ),
 )
 
+
+
+def _identifiers(templates: list[Template]) -> list[Template]:
+    """The one-line tags that name a licence by its short identifier."""
+    names = sorted({t.name for t in templates})
+    return [Template(name, f"SPDX-License-Identifier: {name}", (f"Identifier: {name}",)) for name in names]
+
+
+_WORDED = [*_STATEMENTS, *_gnu(), *_creative_commons()]
+
 #: Licence names and the statements that stand for them.
-TEMPLATES = (*_STATEMENTS, *_gnu(), *_creative_commons())
+TEMPLATES = (*_WORDED, *_identifiers(_WORDED))
 
 
 def _pairs(text: str) -> list[str]:

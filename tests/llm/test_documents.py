@@ -222,6 +222,13 @@ def test_licences_within_longer_lines_and_by_version(spark):
         terms.format("Affero General", 3): "AGPL-3.0",
         "Subject to the terms of the Mozilla Public License, v. 2.0, or released under the MIT license, as you like": "MIT,MPL-2.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later\nint main": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "The MIT License (MIT)\n\nCopyright 2020 Example Authors": "MIT",
+        "Licensed under the GNU GPL v2 or later": "GPL-2.0",
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/": "Apache-2.0",
         "The general public may see the MIT museum under the bridge.": "",
     }
     found = licences(spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], COLUMNS)).collect()
