@@ -51,11 +51,14 @@ def _walk(items: Column, text: Column, nothing: Column, step: Callable[[Column,
 
 def spans(text: Column, pattern: str | Column, kind: str, rank: int, holds: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
     """All leftmost, non-overlapping matches whose value (a group of the match) passes ``holds``."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    sizes = F.transform(found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.length(m))
-    parts = F.zip_with(F.zip_with(gaps, sizes, lambda g, n: F.struct(g.alias("gap"), n.alias("size"))), found, lambda p, v: F.struct(p["gap"].alias("gap"), p["size"].alias("size"), v.alias("value")))
-    parts = F.filter(parts, lambda p: p["size"].isNotNull())  # text follows the last match
+
+    def parts(found: Column) -> Column:
+        """For each match the length of the text before it, its own length and its value."""
+        gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
+        sizes = F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), F.length(m).alias("size")))
+        values = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        valued = F.zip_with(sizes, values, lambda p, v: F.struct(p["gap"].alias("gap"), p["size"].alias("size"), v.alias("value")))
+        return F.filter(valued, lambda p: p["size"].isNotNull())  # text follows the last match
 
     def ends(chunk: Column) -> Column:
         """Adds up gaps and matches; each chunk's sums start at 0."""
@@ -77,9 +80,10 @@ def spans(text: Column, pattern: str | Column, kind: str, rank: int, holds: Call
         numbers = F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / CHUNK).cast("int"))
         chunks = F.transform(numbers, lambda i: ends(F.slice(all_parts, i * CHUNK + 1, F.lit(CHUNK))))
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("out"))
-        return F.when(F.size(all_parts) > 0, F.aggregate(chunks, start, moved, lambda done: F.flatten(done["out"]))).otherwise(no_spans())
+        return F.aggregate(chunks, start, moved, lambda done: F.flatten(done["out"]))
 
-    out = _once(parts, placed)
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    out = _once(matches, lambda found: F.when(F.size(found) > 0, _once(parts(found), placed)).otherwise(no_spans()))
     return out if holds is None else F.filter(out, lambda s: holds(s["value"]))
 
 
