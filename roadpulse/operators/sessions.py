@@ -35,7 +35,8 @@ def endpoint_code(progress_col: str = "progress", seg_col: str = "seg", dir_col:
     return F.shiftleft(p, 16).bitwiseOR(F.shiftleft(seg, 8)).bitwiseOR(d)
 
 
-def _decode(code: Column, time: Column) -> Column:
+def decode_endpoint(code: Column, time: Column) -> Column:
+    """The report behind a packed endpoint; reads the boolean column ``east``."""
     progress = F.shiftright(code, 16) - F.lit(_PROGRESS_BIAS)
     return F.struct(
         time.alias("time"),
@@ -83,8 +84,8 @@ def session_endpoints(
     extra = [c for c in sessions.columns if c not in set(keys) | {"session_no", "time1", "time2", "first_code", "last_code"}]
     return sessions.select(
         *keys,
-        _decode(F.col("first_code"), F.col("time1")).alias("first"),
-        _decode(F.col("last_code"), F.col("time2")).alias("last"),
+        decode_endpoint(F.col("first_code"), F.col("time1")).alias("first"),
+        decode_endpoint(F.col("last_code"), F.col("time2")).alias("last"),
         *extra,
     )
 

@@ -4,8 +4,10 @@ Jobs that write run their Spark actions when called and return a small
 DataFrame describing what they wrote (or the written data read back).
 """
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,13 +105,13 @@ _LAYOUTS = {
 _COMMON = {"time1": "int", "time2": "int", "vid": "int", "xway": "int", "seg": "tinyint", "dir": "tinyint", "pos": "int", "speed": "double"}
 
 
-def in_common_layout(name: str, rows: DataFrame) -> DataFrame:
-    """Rows of one of the three reports as report, time1, time2, vid, xway, seg, dir, pos, speed."""
+def in_common_layout(name: str, rows: DataFrame, before: Sequence[str | Column] = ()) -> DataFrame:
+    """Rows of one of the three reports as report, time1, time2, vid, xway, seg, dir, pos, speed, after the columns ``before``."""
     columns, names = _LAYOUTS[name]
     values = [
         (F.col(names.get(c, c)) if names.get(c, c) in columns else F.lit(None)).cast(kind).alias(c) for c, kind in _COMMON.items()
     ]
-    return rows.select(F.lit(name).alias("report"), *values)
+    return rows.select(*before, F.lit(name).alias("report"), *values)
 
 
 def read_report(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What late reports change: fines and alerts to add to the live job's results or to withdraw."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.setops import union_all
@@ -9,6 +9,19 @@ from roadpulse.plans.fines import average_speed_fines
 from roadpulse.plans.jobs import in_common_layout
 
 
+def net_rows(signed: DataFrame, count: str) -> DataFrame:
+    """Sums ``count`` over equal rows and repeats each row by its sum; ``count`` becomes 1 or -1, and sums of 0 vanish."""
+    columns = [c for c in signed.columns if c != count]
+    net = signed.groupBy(*columns).agg(F.sum(count).alias("_n")).where(F.col("_n") != 0)
+    once = F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_copy")
+    return net.select(*columns, F.signum("_n").cast("int").alias(count), once).drop("_copy")
+
+
+def action_of(count: str) -> Column:
+    """``add`` or ``withdraw`` by the sign of a row's count."""
+    return F.when(F.col(count) > 0, "add").otherwise("withdraw").alias("action")
+
+
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows to ``withdraw`` from and to ``add`` to ``before`` to get ``after``, repeats counted, nulls equal.
 
@@ -16,9 +29,7 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     columns = before.columns
     signed = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
-    net = signed.groupBy(*columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
-    action = F.when(F.col("_n") > 0, "add").otherwise("withdraw")
-    return net.select(action.alias("action"), *columns, F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_copy")).drop("_copy")
+    return net_rows(signed, "_n").select(action_of("_n"), *columns)
 
 
 def report_corrections(feed: DataFrame, late: DataFrame, live_fines: DataFrame, live_alerts: DataFrame) -> DataFrame:
