@@ -43,3 +43,17 @@ def write_csv_file(df: DataFrame, path: str) -> None:
     else:
         write_empty_file(spark, path)
     fs.delete(folder, True)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replaces the Parquet table at ``path`` by ``df``, which may read that same table.
+
+    The rows are first written whole to a folder beside it. That folder is deleted at the end; after a stop
+    halfway it is still there and complete, named ``<path>-<id>.tmp``.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}.tmp"
+    df.write.parquet(staging)
+    spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
+    fs, folder = _located(spark, staging)
+    fs.delete(folder, True)

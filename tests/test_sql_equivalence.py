@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from roadpulse.plans import routes
+from roadpulse.plans import fleets, routes
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 CASES = [
@@ -33,7 +33,8 @@ CASES = [
     ("sources.ingest", n)
     for n in ["ingest_report_lines", "ingest_valid_report_lines", "quarantine_report_lines", "file_validation_summary"]
 ] + [("plans.tracks", "shared_id_tracks"), ("plans.tracks", "segment_traffic_load"), ("plans.tolls", "segment_toll_notices"), ("plans.fleets", "fleet_report"),
-    ("plans.jobs", "fines_by_highway"), ("plans.jobs", "run_reports_files"), ("plans.incidents", "incident_clusters"), ("plans.incidents", "jam_extents")]
+    ("plans.jobs", "fines_by_highway"), ("plans.jobs", "run_reports_files"), ("plans.incidents", "incident_clusters"), ("plans.incidents", "jam_extents"),
+    ("plans.privacy", "keep_evidence_reports"), ("plans.privacy", "publish_anonymous_trips")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -52,3 +53,12 @@ def test_route_times_equal_sql(spark, scale):
     actual = {r[:5]: r[5] for r in spark_rows(routes.route_travel_times_job(spark, data_dir(scale)))}
     expected = {r[:5]: r[5] for r in duckdb_rows(routes.ROUTE_TRAVEL_TIMES_SQL, data_dir(scale))}
     assert actual == pytest.approx(expected, rel=1e-9) and expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_fuel_equals_sql(spark, scale):
+    by_vehicle = lambda rows: {r[:2]: r[2:] for r in rows}
+    actual = by_vehicle(spark_rows(fleets.fleet_fuel_report_job(spark, data_dir(scale))))
+    expected = by_vehicle(duckdb_rows(fleets.FLEET_FUEL_REPORT_SQL, data_dir(scale)))
+    assert actual.keys() == expected.keys() and all(actual[k] == pytest.approx(expected[k], rel=1e-9, abs=1e-9) for k in expected)
+    assert all(sum(r[i] for r in actual.values()) > 0 for i in range(4))
