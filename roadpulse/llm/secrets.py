@@ -2,7 +2,7 @@
 
 Patterns find assigned secrets, access keys and long hexadecimal strings; long strings that mix cases and
 digits are candidates too. A hash of each candidate is counted over the whole corpus by distinct owners and
-repositories. A value that many owners have is a copied example; one that stays with few looks live.
+repositories. A value that many owners or many repositories have is a copied example; one that stays with few looks live.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from roadpulse.session import shared_dir
 
 #: A value found with more owners than this is an example that people copy.
 LIVE_OWNERS = 2
+#: So is one in more repositories than this, whoever owns them.
+LIVE_REPOSITORIES = 5
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 _ACCESS = r"AKIA[A-Z0-9]{14,}+"
@@ -42,7 +44,7 @@ def secrets(docs: DataFrame, owner: str | Column, repository: str | Column, id_c
     """Per document: doc_id, base spans (patterns), all spans, n_live and n_copied.
 
     Opaque strings outside the patterns' matches are added, with kind ``live``, when at most LIVE_OWNERS own
-    them. ``n_live`` and ``n_copied`` count the candidates of each sort. Null texts count as empty; a null
+    them and at most LIVE_REPOSITORIES hold them. ``n_live`` and ``n_copied`` count the candidates of each sort. Null texts count as empty; a null
     owner or repository is one of its own. Repeated rows stay repeated. Other columns are not read.
     """
     shared_dir(docs.sparkSession)
@@ -61,7 +63,7 @@ def secrets(docs: DataFrame, owner: str | Column, repository: str | Column, id_c
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
     judged = held.select("text_key", "s", "value").distinct().join(owners, "value")
-    live = F.col("owners") <= LIVE_OWNERS
+    live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
     by_text = judged.groupBy("text_key").agg(
         F.collect_list(F.when(live & (F.col("s.kind") == "live"), F.col("s"))).alias("more"),
         F.count_if(live).alias("n_live"),

@@ -190,6 +190,14 @@ def test_secrets_by_owner(spark):
     assert found[0].spans == [] and found[0].n_copied == 1
 
 
+def test_secrets_in_many_repositories_of_one_owner_are_copied(spark):
+    # Invented strings of one owner: one in six repositories, one twelve times in two.
+    spread, kept = "Ab1" * 10, "Zx9" * 10
+    rows = [(i, f"use {spread} here", f"r{i}", "s", "") for i in range(6)] + [(i, f"use {kept} here", f"r{i % 2}", "s", "") for i in range(6, 18)]
+    found = secrets(spark.createDataFrame(rows, COLUMNS), "source", "lang").collect()
+    assert len(found) == 18 and all((r.n_copied, r.n_live) == ((1, 0) if r.doc_id < 6 else (0, 1)) for r in found)
+
+
 def test_mix(spark, docs):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 1000), ("d", 0), (None, 900)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}

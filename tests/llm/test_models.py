@@ -47,6 +47,24 @@ def test_toxicity_despite_copies_of_a_long_text():
     assert found[:50].mean() > 0.9 and found[50:].mean() < 0.1
 
 
+def test_kinds_of_abuse_are_learned_and_improve_the_chain():
+    # Invented words: two kinds of abuse with words of their own, beside plain words that all texts share.
+    rng = np.random.default_rng(3)
+    word = lambda kind, i: kind + "".join(chr(97 + int(c)) for c in f"{i:02d}")
+    some = lambda kind, n: [word(kind, i) for i in rng.integers(0, 12, n)]
+    sort = rng.permutation(np.arange(600) % 4)
+    texts = [" ".join(some("plain", 15) + (some("xx", 4) if k == 0 else some("yy", 4) if k == 1 else [])) for k in sort]
+    toxic = (sort < 2).astype(float)
+    model = fit_toxicity(pa.array(texts), toxic)
+    found = model.predict(pa.array(texts))
+    kinds = np.argmax(found[:, :-1], axis=1)
+    first, second = kinds[sort == 0], kinds[sort == 1]
+    assert len(set(first)) == len(set(second)) == 1 and first[0] != second[0]
+    assert found[toxic == 1, -1].min() > 0.5 > found[toxic == 0, -1].max() and found[toxic == 0].max() < 0.5
+    # The last model's weights for the categories before it, which flat models would lack.
+    assert len(model.chain[-1]) == len(model.vocabulary) + 3 and (model.chain[-1][-3:-1] > 0.1).all()
+
+
 def test_marginals_equal_enumeration():
     speaks, stay = np.array([0.5, -1.0, 2.0, 0.3]), np.array([0.7, 1.1])
     good, pairs = marginals(speaks, np.array([0, 3, 4]), stay)
