@@ -15,6 +15,7 @@ from roadpulse.functions.columns import east
 from roadpulse.operators.filters import as_report, stopped
 from roadpulse.operators.runs import cadence_runs, maximal_runs
 from roadpulse.schemas import ACCIDENT_COLUMNS, STOP_KEY
+from roadpulse.session import shared_dir
 from roadpulse.sources.tables import read_reports
 
 
@@ -113,8 +114,8 @@ def position_stop_alerts(reports: DataFrame, n: int = 4) -> DataFrame:
     # (pos, seg) packed into one order-preserving long, so the per-time ends stay a hash aggregate.
     cell = (F.col("pos").cast("long") + 2**31) * 256 + (F.col("seg").cast("long") + 128)
     cells = reports.groupBy(*keys, "time", "pos", "seg").agg(F.count(F.lit(1)).alias("c")).withColumn("cell", cell)
-    ends = cells.groupBy(*keys, "time").agg(F.min("cell").alias("first_cell"), F.max("cell").alias("last_cell"))
-    tagged = cells.join(ends, keys + ["time"])
+    at_once = Window.partitionBy(*keys, "time")
+    tagged = cells.withColumn("first_cell", F.min("cell").over(at_once)).withColumn("last_cell", F.max("cell").over(at_once))
     is_first = F.col("cell") == F.col("first_cell")
     is_last = F.col("cell") == F.col("last_cell")
 
@@ -230,14 +231,21 @@ def segment_stop_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_stop_pairs(accident_alerts(read_reports(spark, tables_dir)))
 
 
+#: Up to so many segment-minutes behind stops, some tens of MB, go to all tasks; more are joined by a shuffle.
+FEW_PLACES = 1_000_000
+
+
 def accident_upstream_slowdown(alerts: DataFrame, reports: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per alert: count and mean speed of other vehicles' reports just upstream during the stop.
 
     Upstream is the alert's segment and the two before it in the travel
-    direction, on the same highway and heading. Traffic is summed per place and
-    second first, so the joined rows grow with the alerts and not with the
-    traffic; the vehicle's own reports are then taken off again.
+    direction, on the same highway and heading. Only reports from a segment and
+    minute behind some stop are read on. They are summed per place and second
+    first, so the joined rows grow with the alerts and not with the traffic;
+    the vehicle's own reports are then taken off again.
     """
+    shared_dir(alerts.sparkSession)
+    alerts = alerts.checkpoint()
     seg = F.col("seg").cast("int")
     expanded = alerts.withColumn("east", east("dir")).withColumn(
         "up_seg", F.explode(F.when(F.col("east"), F.sequence(seg - 2, seg)).otherwise(F.sequence(seg, seg + 2)))
@@ -245,10 +253,16 @@ def accident_upstream_slowdown(alerts: DataFrame, reports: DataFrame, bucket_sec
         "bucket",
         F.explode(F.sequence(F.floor(F.col("time1") / bucket_seconds), F.floor(F.col("time2") / bucket_seconds))),
     )
+    cells = expanded.select("xway", F.col("east").alias("r_east"), F.col("up_seg").alias("r_seg"), "bucket").distinct()
+    if cells.count() <= FEW_PLACES:
+        cells = F.broadcast(cells)
     place = ["xway", "r_east", "r_seg", "r_time"]
     own = (
         reports.where(F.col("spd").isNotNull())
-        .groupBy("vid", "xway", east("dir").alias("r_east"), F.col("seg").cast("int").alias("r_seg"), F.col("time").alias("r_time"))
+        .select("vid", "spd", "xway", east("dir").alias("r_east"), F.col("seg").cast("int").alias("r_seg"), F.col("time").alias("r_time"))
+        .withColumn("bucket", F.floor(F.col("r_time") / bucket_seconds))
+        .join(cells, ["xway", "r_east", "r_seg", "bucket"], "left_semi")
+        .groupBy("vid", *place)
         .agg(F.sum("spd").alias("spd_sum"), F.count("spd").alias("reports"))
     )
     traffic = own.groupBy(*place).agg(F.sum("spd_sum").alias("spd_sum"), F.sum("reports").alias("reports"))

@@ -24,13 +24,15 @@ GROUP = ["xway", "east"]
 def _islands(members: DataFrame, start: str, end: str, slack: int) -> DataFrame:
     """Assigns each member its island: maximal chains in one (xway, east, seg) whose spans touch within ``slack``."""
     keys = GROUP + ["seg"]
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = members.withColumn("new_island", F.when(reach.isNull() | (F.col(start) > reach + slack), 1).otherwise(0))
+    # Members that start together are in one island, so the window sorts one row for each start.
+    starts = members.groupBy(*keys, start).agg(F.max(end).alias("last_end"))
+    w = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max("last_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = starts.withColumn("new_island", F.when(reach.isNull() | (F.col(start) > reach + slack), 1).otherwise(0))
     numbered = flagged.withColumn(
         "island_no", F.sum("new_island").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.withColumn("island", F.struct(*keys, "island_no"))
+    return members.join(numbered.select(*keys, start, F.struct(*keys, "island_no").alias("island")), [*keys, start])
 
 
 def _island_components(members: DataFrame, start: str, end: str, slack: int) -> DataFrame:
