@@ -121,7 +121,7 @@ def _fit_on(spark: SparkSession) -> Fit:
                     yield pd.DataFrame({"id": [k], "weights": _fit_here(Held(*x), y, [uses[k]])})
 
         found = spark.range(0, len(uses), 1, len(uses)).mapInPandas(fit, "id long, weights array<double>").collect()
-        shared.unpersist()
+        shared.destroy()
         return [np.array(r.weights) for r in sorted(found)]
 
     return fit_all
