@@ -16,6 +16,7 @@ from roadpulse.functions.columns import east
 from roadpulse.operators.graph import connected_components
 from roadpulse.plans.accidents import accident_alerts
 from roadpulse.plans.traffic import segment_minute_stats
+from roadpulse.session import shared_dir
 from roadpulse.sources.tables import read_reports
 
 GROUP = ["xway", "east"]
@@ -37,7 +38,9 @@ def _islands(members: DataFrame, start: str, end: str, slack: int) -> DataFrame:
 
 def _island_components(members: DataFrame, start: str, end: str, slack: int) -> DataFrame:
     """Members with ``component``: the connected group their island belongs to."""
-    tagged = _islands(members, start, end, slack)
+    shared_dir(members.sparkSession)
+    # Read many times below, and far smaller than the reports behind it.
+    tagged = _islands(members, start, end, slack).checkpoint()
     islands = tagged.groupBy("island", *GROUP, "seg").agg(F.min(start).alias("lo"), F.max(end).alias("hi"))
     a = islands.select(*[F.col(c).alias(f"a_{c}") for c in islands.columns])
     b = islands.select(*[F.col(c).alias(f"b_{c}") for c in islands.columns])
