@@ -1,53 +1,92 @@
 """Single vehicles told apart among those that report under one shared id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import progress
 from roadpulse.operators.filters import with_heading
 from roadpulse.operators.graph import connected_components
-from roadpulse.schemas import REPORT_COLUMNS
-from roadpulse.session import run_dir
+from roadpulse.session import dealt_out, run_dir
 from roadpulse.sources.tables import read_reports
 
 
-def report_spots(reports: DataFrame) -> DataFrame:
-    """Where reports came from: one row for each vid, highway, heading, time and place, with its number ``n`` of distinct reports.
+PLACE = ["vid", "xway", "east"]
+
+
+def placed_reports(reports: DataFrame, cadence: int = 30) -> DataFrame:
+    """Reports dealt out by vid, highway and ``block`` of time, so that none has to move again to meet its neighbours.
 
-    ``at`` is the place along the heading; ``id`` holds all of these, time first.
+    A block is 30 times ``cadence`` long. Reports within ``cadence`` seconds of another block are copied there,
+    with ``own`` false, so a vid that many devices share is spread over many tasks. ``at`` is the place along
+    the heading, ``rest`` all that tells reports from one place apart.
     """
-    distinct = with_heading(reports.select(*REPORT_COLUMNS).distinct())
-    spots = distinct.groupBy("vid", "xway", "east", F.col("time").cast("long").alias("time"), progress().alias("at")).agg(F.count("*").alias("n"))
-    return spots.withColumn("id", F.struct("time", "vid", "xway", "east", "at"))
+    time, length = F.col("time").cast("long"), 30 * cadence
+    near = F.array_distinct(F.array(*[F.floor((time + shift) / length) for shift in (0, -cadence, cadence)]))
+    # Speed, lane, direction and segment in one number; a missing one is 128.
+    rest = sum((F.coalesce(F.col(c).cast("long"), F.lit(128)) + 128) * 512**i for i, c in enumerate(("spd", "lane", "dir", "seg")))
+    moved = reports.select("vid", "xway", "time", "pos", "dir", rest.alias("rest"), F.explode(near).alias("block"))
+    moved = dealt_out(moved, "vid", "xway", "block", of=reports)
+    return with_heading(moved).select(*PLACE, "block", time.alias("time"), progress().alias("at"), "rest", (F.floor(time / length) == F.col("block")).alias("own"))
 
 
-def certain_links(spots: DataFrame, cadence: int = 30, reach: int = 1341) -> DataFrame:
-    """Pairs of reports (src, dst) of which it is certain that one follows the other.
+def with_neighbours(spots: DataFrame, cadence: int = 30, reach: int = 1341) -> DataFrame:
+    """Adds to each spot where the report comes from (``came_from``) and goes to (``goes_to``), if that is certain.
 
     A report can follow another one of its vid ``cadence`` seconds earlier on the same highway and heading if it
     lies 0 to ``reach`` metres further on (1341 metres in 30 s are 100 mph). Two are linked if neither has
-    another candidate.
+    another candidate. A spot is a place and time with its number ``n`` of distinct reports, from placed_reports.
 
-    A spot meets at most ``reach`` + 1 others, however many devices stand together. They meet in cells of ``reach``
-    metres and one second, so a vid that many devices share is spread over many tasks.
+    Times and places lie on one line, each second 2**34 metres after the one before, so the candidates of a
+    report are a range of that line.
     """
-    cell = F.floor(F.col("at") / reach)
-    first = spots.select(
-        "vid", "xway", "east", F.col("id").alias("src"), F.col("at").alias("from"), F.col("n").alias("before"),
-        (F.col("time") + cadence).alias("time"), F.explode(F.array(cell, cell + 1)).alias("cell"),
+    second = 2**34
+    line = (F.col("time") - F.col("block") * 30 * cadence) * second + F.col("at") + 2**31
+    order = Window.partitionBy(*PLACE, "block").orderBy("line")
+    ahead, behind = order.rangeBetween(cadence * second, cadence * second + reach), order.rangeBetween(-cadence * second - reach, -cadence * second)
+    counted = spots.withColumn("line", line).select(
+        "*", F.sum("n").over(ahead).alias("n_ahead"), F.min("at").over(ahead).alias("next_at"),
+        F.sum("n").over(behind).alias("n_behind"), F.min("at").over(behind).alias("last_at"),
     )
-    then = spots.select("vid", "xway", "east", "time", cell.alias("cell"), F.col("id").alias("dst"), "at", F.col("n").alias("after"))
-    able = first.join(then, ["vid", "xway", "east", "time", "cell"]).where((F.col("at") - F.col("from")).between(0, reach))
-    ahead = able.groupBy("src").agg(F.sum("after").alias("n"), F.min("dst").alias("dst")).where("n = 1")
-    behind = able.groupBy("dst").agg(F.sum("before").alias("n"), F.min("src").alias("src")).where("n = 1")
-    return ahead.select("src", "dst").join(behind.select("src", "dst"), ["src", "dst"])
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (*PLACE, "time", "at")])
+    sure = lambda mine, theirs, at: F.when(known & (F.col(mine) == 1) & (F.col(theirs) == 1), F.col(at))
+    both = counted.select("*", F.max("n_behind").over(ahead).alias("rivals"), F.max("n_ahead").over(behind).alias("choices"))
+    return both.where(F.coalesce("own", F.lit(True))).select(
+        *spots.columns, sure("n_ahead", "rivals", "next_at").alias("goes_to"), sure("n_behind", "choices", "last_at").alias("came_from")
+    )
+
+
+def _stretches(cadence: int):
+    """A function that joins the linked reports of one block to stretches: first and last report and their number."""
+
+    def joined(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["time", "at"], ignore_index=True)
+        here = pd.MultiIndex.from_arrays([rows["time"], rows["at"]])
+        to = here.get_indexer(pd.MultiIndex.from_arrays([rows["time"] + cadence, rows["goes_to"]]))
+        to[rows["goes_to"].isna()] = -1
+        inner = to >= 0
+        last, steps = np.where(inner, to, np.arange(len(rows))), inner.astype("int64")
+        # Each pass doubles the steps looked ahead.
+        while (last[last] != last).any():
+            steps, last = steps + steps[last], last[last]
+        first = np.ones(len(rows), bool)
+        first[to[inner]] = False
+        end = rows.iloc[last[first]].reset_index(drop=True)
+        out = rows.loc[first, ["xway", "east", "time", "at", "came_from"]].reset_index(drop=True)
+        return out.assign(time2=end["time"], at2=end["at"], goes_to=end["goes_to"], reports=steps[first] + 1)
+
+    return joined
 
 
 def shared_id_tracks(reports: DataFrame, vid: int = 0, cadence: int = 30, reach: int = 1341) -> DataFrame:
     """Chains the distinct reports of a shared id into tracks, where it is certain which one follows which.
 
     Returns a row for each maximal chain of linked reports: xway, east, time1, time2, pos1, pos2, reports. A
-    report without a link is a track alone.
+    report without a link is a track alone. Reports are joined to stretches within each block of time first,
+    and only the stretches that lead into another block are then joined across blocks.
     """
     spark = reports.sparkSession
     folder = run_dir(spark, "tracks")
@@ -56,19 +95,32 @@ def shared_id_tracks(reports: DataFrame, vid: int = 0, cadence: int = 30, reach:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    spots = kept(report_spots(reports.where(F.col("vid") == vid)), "spots")
-    links = kept(certain_links(spots, cadence, reach), "links")
-    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    chains = connected_components(linked, links).groupBy("component").agg(F.max("id").alias("last"), F.count("*").alias("reports"))
+    distinct = placed_reports(reports.where(F.col("vid") == vid), cadence).distinct()
+    spots = distinct.groupBy(*PLACE, "block", "time", "at", "own").agg(F.count("*").alias("n"))
+    spots = kept(with_neighbours(spots, cadence, reach), "spots")
+    is_alone = F.col("goes_to").isNull() & F.col("came_from").isNull()
     one = F.lit(1).cast("long")
-    alone = spots.join(linked, "id", "left_anti").select(
-        F.col("id").alias("first"), F.col("id").alias("last"), one.alias("reports"), F.explode(F.sequence(one, "n")).alias("copy")
+    alone = spots.where(is_alone).withColumn("copy", F.explode(F.sequence(one, "n"))).select(
+        "xway", "east", "time", "at", F.col("time").alias("time2"), F.col("at").alias("at2"), one.alias("reports")
+    )
+    stretches = kept(spots.where(~is_alone).groupBy("xway", "east", "block").applyInPandas(
+        _stretches(cadence),
+        "xway int, east boolean, time long, at long, came_from long, time2 long, at2 long, goes_to long, reports long",
+    ), "stretches")
+    whole = F.col("came_from").isNull() & F.col("goes_to").isNull()
+    parts = stretches.where(~whole).withColumn("id", F.struct("time", "xway", "east", "at"))
+    onward = parts.where(F.col("goes_to").isNotNull()).select(
+        F.col("id").alias("src"), F.struct((F.col("time2") + cadence).alias("time"), "xway", "east", F.col("goes_to").alias("at")).alias("dst")
     )
-    tracks = chains.withColumnRenamed("component", "first").unionByName(alone.drop("copy"))
-    pos = lambda end: F.when(F.col("first.east"), F.col(f"{end}.at")).otherwise(-F.col(f"{end}.at")).cast("int")
+    chains = parts.join(connected_components(parts.select("id"), onward), "id").groupBy("component").agg(
+        F.max("time2").alias("time2"), F.max_by("at2", "time2").alias("at2"), F.sum("reports").alias("reports")
+    )
+    columns = ["xway", "east", "time", "at", "time2", "at2", "reports"]
+    tracks = chains.select("component.*", "time2", "at2", "reports").select(columns).union(stretches.where(whole).select(columns)).union(alone)
+    pos = lambda at: F.when(F.col("east"), F.col(at)).otherwise(-F.col(at)).cast("int")
     return tracks.select(
-        "first.xway", "first.east", F.col("first.time").cast("int").alias("time1"), F.col("last.time").cast("int").alias("time2"),
-        pos("first").alias("pos1"), pos("last").alias("pos2"), "reports",
+        "xway", "east", F.col("time").cast("int").alias("time1"), F.col("time2").cast("int").alias("time2"),
+        pos("at").alias("pos1"), pos("at2").alias("pos2"), "reports",
     )
 
 
@@ -106,11 +158,15 @@ def segment_traffic_load(reports: DataFrame, segment: int = 5280, slot: int = 90
     of segments, and each piece counts for its own with its share of the time; a vehicle that stands counts where
     it is. The slot is that of the move's start. Returns xway, segment, slot and for both headings metres and seconds.
     """
-    links = certain_links(report_spots(reports), cadence, reach)
-    back = F.when(F.col("src.east"), 1).otherwise(-1)
+    # Different reports from one place are rivals, however many they are.
+    spots = placed_reports(reports, cadence).groupBy(*PLACE, "block", "time", "at", "own").agg(
+        F.when(F.min("rest") == F.max("rest"), 1).otherwise(2).alias("n")
+    )
+    links = with_neighbours(spots, cadence, reach).where(F.col("goes_to").isNotNull())
+    back = F.when(F.col("east"), 1).otherwise(-1)
     moves = links.select(
-        "src.xway", "src.east", (F.floor(F.col("src.time") / slot) * slot).cast("int").alias("slot"),
-        F.least(F.col("src.at") * back, F.col("dst.at") * back).alias("lo"), F.greatest(F.col("src.at") * back, F.col("dst.at") * back).alias("hi"),
+        "xway", "east", (F.floor(F.col("time") / slot) * slot).cast("int").alias("slot"),
+        F.least(F.col("at") * back, F.col("goes_to") * back).alias("lo"), F.greatest(F.col("at") * back, F.col("goes_to") * back).alias("hi"),
     )
     number = lambda pos: F.floor(pos / segment)
     last = F.when(F.col("hi") > F.col("lo"), number(F.col("hi") - 1)).otherwise(number(F.col("lo")))

@@ -4,7 +4,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Rows that one task takes from a shuffle made by ``dealt_out``, on average.
+ROWS_PER_TASK = 1_000_000
 
 
 def build_session(master: str | None = None, app_name: str = "roadpulse", **conf: str) -> SparkSession:
@@ -49,3 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run's outputs under the shared folder."""
     return f"{shared_dir(spark)}/roadpulse-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def dealt_out(rows: DataFrame, *keys: str, of: DataFrame | None = None) -> DataFrame:
+    """``rows`` shuffled by ``keys`` over so many tasks that the memory of each stays the same for any size.
+
+    ``of`` is a frame with about as many rows that is cheaper to count, such as the table that they come from.
+    """
+    spark = rows.sparkSession
+    tasks = 1 + (rows if of is None else of).count() // ROWS_PER_TASK
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

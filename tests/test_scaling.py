@@ -5,6 +5,7 @@ import random
 import pytest
 
 from roadpulse.operators.graph import connected_components
+from roadpulse.plans import tracks
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
 DRIVE = [(30 * i, 0, 20 if i < 60 else 0, 1, 1, 0, 300 * min(i, 60) // 5280, 300 * min(i, 60)) for i in range(66)]
@@ -42,3 +43,9 @@ def test_long_paths_join_in_few_rounds(spark, monkeypatch):
     labels = connected_components(spark.createDataFrame([(v,) for v in order], "id long"), edges).collect()
     assert len(labels) == 200 and {r.component for r in labels} == {0}
     assert len(rounds) <= 20
+
+
+def test_traffic_load_moves_reports_once(drive):
+    load = tracks.segment_traffic_load(drive)
+    assert exchanges(load) == 2  # the reports, then the sums
+    assert sum(r.east_metres for r in load.collect()) == 18000
