@@ -53,6 +53,7 @@ def session_endpoints(
     gap: int = 30,
     per_time_aggs: Sequence[Column] = (),
     session_aggs: Sequence[Column] = (),
+    starts: str | None = None,
 ) -> DataFrame:
     """Reduces each session of each key to its ``first`` and ``last`` report.
 
@@ -62,16 +63,19 @@ def session_endpoints(
     report in that order) and any ``session_aggs``. ``per_time_aggs`` are
     evaluated per key and time first; ``session_aggs`` combine their results
     per session. A step of exactly ``gap`` seconds continues a session, a
-    longer one starts a new one.
+    longer one starts a new one. Where ``df`` lacks reports from within
+    sessions, name in ``starts`` its boolean column that is true at the time
+    with which a session starts; ``gap`` then has no effect.
     """
     code = endpoint_code()
+    flag = [F.max(starts).alias("starts")] if starts else []
     per_time = df.groupBy(*keys, "time").agg(
-        F.min(code).alias("first_code"), F.max(code).alias("last_code"), *per_time_aggs
+        F.min(code).alias("first_code"), F.max(code).alias("last_code"), *flag, *per_time_aggs
     )
     w = Window.partitionBy(*keys).orderBy("time")
     prev = F.lag("time").over(w)
-    starts = F.when(prev.isNull() | ((F.col("time").cast("long") - prev.cast("long")) > gap), 1).otherwise(0)
-    numbered = per_time.withColumn("session_start", starts).withColumn(
+    is_start = F.col("starts") if starts else prev.isNull() | ((F.col("time").cast("long") - prev.cast("long")) > gap)
+    numbered = per_time.withColumn("session_start", F.when(is_start, 1).otherwise(0)).withColumn(
         "session_no", F.sum("session_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     sessions = numbered.groupBy(*keys, "session_no").agg(

@@ -14,6 +14,7 @@ sessionises the reduced rows in one window stage.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from roadpulse.operators.filters import (
 from roadpulse.operators.sessions import session_endpoints, with_average_speed, with_travel
 from roadpulse.operators.setops import union_all
 from roadpulse.schemas import AVERAGE_SPEED_FINE_COLUMNS, SESSION_COLUMNS, SPEED_FINE_COLUMNS
+from roadpulse.session import dealt_out
 from roadpulse.sources.tables import read_reports
 
 SESSION_KEYS = ["vid", "xway", "east"]
@@ -165,25 +167,48 @@ def average_speed_fines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------- every five-segment zone
+def _zone_ends(reports: DataFrame, width: int, segments: int, gap: int) -> DataFrame:
+    """For every zone of ``width`` segments, the reports at the first and last time of each of its sessions.
+
+    Reports move once, by vehicle, highway and heading, and are copied to a zone only where a session of it
+    starts or ends. That shows in the segments that the vehicle reports from within ``gap`` seconds before and
+    after, held as bits. Adds ``zone_lo`` and ``starts``.
+    """
+    bits = 64
+    words = range(-(-segments // bits))
+    signed = lambda n: n - 2**bits if n >= 2 ** (bits - 1) else n
+    zone_bits = [((1 << width) - 1) << lo for lo in range(segments - width + 1)]
+    seg = F.col("seg").cast("int")
+    moved = reports.where((F.col("seg") >= 0) & (F.col("seg") < segments)).select(
+        "vid", "xway", "time", "pos", "seg", "dir", east("dir").alias("east")
+    )
+    moved = dealt_out(moved, *SESSION_KEYS, of=reports)
+    # Of the reports at one time from one segment, only the two outermost can be a session's first or last.
+    cells = moved.groupBy(*SESSION_KEYS, "time", "seg", "dir").agg(F.min(progress()).alias("least"), F.max(progress()).alias("most"))
+    order = Window.partitionBy(*SESSION_KEYS).orderBy(F.col("time").cast("long"))
+    seen = lambda w, start, end: F.coalesce(
+        F.bit_or(F.when(F.floor(seg / bits) == w, F.call_function("shiftleft", F.lit(1).cast("long"), seg % bits)).otherwise(F.lit(0).cast("long"))).over(order.rangeBetween(start, end)),
+        F.lit(0).cast("long"),
+    )
+    around = cells.select(
+        "*", *[seen(w, -gap, -1).alias(f"before{w}") for w in words], *[seen(w, 1, gap).alias(f"after{w}") for w in words]
+    )
+    zones = around.withColumn("zone_lo", F.explode(F.sequence(F.greatest(seg - (width - 1), F.lit(0)), F.least(seg, F.lit(segments - width)))))
+    in_word = lambda w: F.get(F.lit([signed((z >> (bits * w)) % 2**bits) for z in zone_bits]).cast("array<bigint>"), F.col("zone_lo"))
+    absent = lambda side: reduce(lambda a, b: a & b, [F.col(f"{side}{w}").bitwiseAND(in_word(w)) == 0 for w in words])
+    ends = zones.withColumn("starts", absent("before")).where(F.col("starts") | absent("after"))
+    return ends.select("zone_lo", *SESSION_KEYS, "time", "seg", "dir", "starts", F.explode(F.array("least", "most")).alias("progress"))
+
+
 def average_speed_fines_all_zones(
     reports: DataFrame, width: int = 5, segments: int = 100, limit: float = 60, gap: int = 30
 ) -> DataFrame:
     """Average-speed control on every stretch of ``width`` consecutive segments.
 
-    Each report is copied to the (at most ``width``) zones containing its
-    segment, and the zone's lower segment joins the session key, so all zones
-    are sessionised in one pass.
+    The zone's lower segment joins the session key, so all zones are sessionised in one pass, from the ends of
+    their sessions alone.
     """
-    last_lo = segments - width
-    seg = F.col("seg").cast("int")
-    zoned = reports.where((F.col("seg") >= 0) & (F.col("seg") < segments)).withColumn(
-        "zone_lo",
-        F.explode(F.sequence(F.greatest(seg - (width - 1), F.lit(0)), F.least(seg, F.lit(last_lo)))),
-    )
-    staged = zoned.select(
-        "zone_lo", "vid", "xway", "time", "pos", "seg", "dir", east("dir").alias("east"), progress().alias("progress")
-    )
-    ends = session_endpoints(staged, ["zone_lo"] + SESSION_KEYS, gap=gap)
+    ends = session_endpoints(_zone_ends(reports, width, segments, gap), ["zone_lo"] + SESSION_KEYS, gap=gap, starts="starts")
     e = F.col("east")
     lo = F.col("zone_lo")
     hi = F.col("zone_lo") + (width - 1)

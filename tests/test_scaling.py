@@ -5,7 +5,7 @@ import random
 import pytest
 
 from roadpulse.operators.graph import connected_components
-from roadpulse.plans import tracks
+from roadpulse.plans import fines, tracks
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
 DRIVE = [(30 * i, 0, 20 if i < 60 else 0, 1, 1, 0, 300 * min(i, 60) // 5280, 300 * min(i, 60)) for i in range(66)]
@@ -49,3 +49,9 @@ def test_traffic_load_moves_reports_once(drive):
     load = tracks.segment_traffic_load(drive)
     assert exchanges(load) == 2  # the reports, then the sums
     assert sum(r.east_metres for r in load.collect()) == 18000
+
+
+def test_zones_are_told_apart_after_reports_moved(drive):
+    found = fines.average_speed_fines_all_zones(drive, limit=1)
+    assert exchanges(found) == 1
+    assert "Generate" not in below_last_exchange(found)
