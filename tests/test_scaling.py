@@ -55,3 +55,15 @@ def test_zones_are_told_apart_after_reports_moved(drive):
     found = fines.average_speed_fines_all_zones(drive, limit=1)
     assert exchanges(found) == 1
     assert "Generate" not in below_last_exchange(found)
+
+
+def test_only_stretches_that_cross_blocks_are_joined_as_a_graph(drive, monkeypatch):
+    sizes = []
+
+    def counted(vertices, edges):
+        sizes.append(vertices.count())
+        return connected_components(vertices, edges)
+
+    monkeypatch.setattr(tracks, "connected_components", counted)
+    assert [tuple(r) for r in tracks.shared_id_tracks(drive).collect()] == [(1, True, 0, 1950, 0, 18000, 66)]
+    assert sizes == [3]
