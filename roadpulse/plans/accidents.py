@@ -240,7 +240,7 @@ def accident_upstream_slowdown(alerts: DataFrame, reports: DataFrame, bucket_sec
 
     Upstream is the alert's segment and the two before it in the travel
     direction, on the same highway and heading. Only reports from a segment and
-    minute behind some stop are read on. They are summed per place and second
+    minute behind some stop are read on, unless stops are everywhere. They are summed per place and second
     first, so the joined rows grow with the alerts and not with the traffic;
     the vehicle's own reports are then taken off again.
     """
@@ -253,19 +253,21 @@ def accident_upstream_slowdown(alerts: DataFrame, reports: DataFrame, bucket_sec
         "bucket",
         F.explode(F.sequence(F.floor(F.col("time1") / bucket_seconds), F.floor(F.col("time2") / bucket_seconds))),
     )
-    cells = expanded.select("xway", F.col("east").alias("r_east"), F.col("up_seg").alias("r_seg"), "bucket").distinct()
-    if cells.count() <= FEW_PLACES:
-        cells = F.broadcast(cells)
     place = ["xway", "r_east", "r_seg", "r_time"]
-    own = (
-        reports.where(F.col("spd").isNotNull())
-        .select("vid", "spd", "xway", east("dir").alias("r_east"), F.col("seg").cast("int").alias("r_seg"), F.col("time").alias("r_time"))
-        .withColumn("bucket", F.floor(F.col("r_time") / bucket_seconds))
-        .join(cells, ["xway", "r_east", "r_seg", "bucket"], "left_semi")
-        .groupBy("vid", *place)
-        .agg(F.sum("spd").alias("spd_sum"), F.count("spd").alias("reports"))
-    )
-    traffic = own.groupBy(*place).agg(F.sum("spd_sum").alias("spd_sum"), F.sum("reports").alias("reports"))
+    moving = reports.where(F.col("spd").isNotNull()).select(
+        "vid", "spd", "xway", east("dir").alias("r_east"), F.col("seg").cast("int").alias("r_seg"), F.col("time").alias("r_time")
+    ).withColumn("bucket", F.floor(F.col("r_time") / bucket_seconds))
+
+    def behind_stops(keys: list[str]) -> DataFrame:
+        """The reports that can count. Where stops are too many to tell by, the join with them sorts the others out."""
+        cells = expanded.select(*keys, "xway", F.col("east").alias("r_east"), F.col("up_seg").alias("r_seg"), "bucket").distinct()
+        if cells.count() > FEW_PLACES:
+            return moving
+        return moving.join(F.broadcast(cells), cells.columns, "left_semi")
+
+    sums = F.sum("spd").alias("spd_sum"), F.count("spd").alias("reports")
+    traffic = behind_stops([]).groupBy(*place).agg(*sums)
+    own = behind_stops(["vid"]).groupBy("vid", *place).agg(*sums)
 
     def during(sums: DataFrame, keys: list[str], sign: int) -> DataFrame:
         """Each alert's sums over its segments and interval; there are few distinct times in one."""

@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import connected_components
-from roadpulse.plans import fines, tracks
+from roadpulse.plans import accidents, fines, tracks
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
 DRIVE = [(30 * i, 0, 20 if i < 60 else 0, 1, 1, 0, 300 * min(i, 60) // 5280, 300 * min(i, 60)) for i in range(66)]
@@ -67,3 +68,12 @@ def test_only_stretches_that_cross_blocks_are_joined_as_a_graph(drive, monkeypat
     monkeypatch.setattr(tracks, "connected_components", counted)
     assert [tuple(r) for r in tracks.shared_id_tracks(drive).collect()] == [(1, True, 0, 1950, 0, 18000, 66)]
     assert sizes == [3]
+
+
+def test_slowdown_sends_no_traffic_through_a_filter_by_many_stops(drive, monkeypatch):
+    monkeypatch.setattr(accidents, "FEW_PLACES", 0)
+    others = drive.withColumn("vid", F.lit(7)).withColumn("spd", F.lit(9).cast("tinyint"))
+    reports = drive.unionByName(others)
+    found = accidents.accident_upstream_slowdown(accidents.accident_alerts(reports), reports)
+    assert not any("LeftSemi" in line for line in plan_lines(found))
+    assert {(r.reports, r.mean_spd) for r in found.collect()} == {(4, 9.0)}
