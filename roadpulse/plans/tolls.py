@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import east
+from roadpulse.session import dealt_out
 from roadpulse.sources.tables import read_reports
 
 SEGMENT = ["xway", "east", "seg"]
@@ -12,22 +13,26 @@ SEGMENT = ["xway", "east", "seg"]
 def segment_charges(reports: DataFrame, minutes: int = 5, free_speed: float = 40) -> DataFrame:
     """Per segment and minute with a charge: vehicles, mean speed (lav) and charge from the ``minutes`` before it.
 
-    Reports are summed per vehicle and minute before each of them is counted in the minutes that follow.
+    Reports are summed per vehicle and minute. A vehicle counts once in each minute that follows one of its own,
+    so a minute with reports adds it only where the vehicle's minute before does not reach.
     """
     rows = reports.where(F.col("time") >= 0).select("xway", east("dir").alias("east"), "seg", "vid", "time", "spd")
-    per_vehicle = rows.groupBy(*SEGMENT, "vid", F.floor(F.col("time") / 60).cast("int").alias("m")).agg(
+    per_vehicle = dealt_out(rows, "vid", *SEGMENT, of=reports).groupBy(*SEGMENT, "vid", F.floor(F.col("time") / 60).cast("int").alias("m")).agg(
         F.sum("spd").alias("spd_sum"), F.count("spd").alias("spd_n")
     )
+    before = F.lag("m").over(Window.partitionBy("vid", *SEGMENT).orderBy("m"))
     ahead = F.explode(F.sequence(F.col("m") + 1, F.col("m") + minutes)).alias("minute")
-    recent = per_vehicle.select(*SEGMENT, "vid", "spd_sum", "spd_n", ahead).groupBy(*SEGMENT, "minute").agg(
-        F.count_distinct("vid").alias("vehicles"), F.try_divide(F.sum("spd_sum"), F.sum("spd_n")).alias("lav")
+    is_new = F.col("vid").isNotNull() & (F.col("before").isNull() | (F.col("minute") > F.col("before") + minutes))
+    recent = per_vehicle.withColumn("before", before).select("*", ahead).groupBy(*SEGMENT, "minute").agg(
+        F.count_if(is_new).alias("vehicles"), F.try_divide(F.sum("spd_sum"), F.sum("spd_n")).alias("lav")
     )
     return recent.where(F.col("lav") < free_speed).withColumn("charge", F.col("vehicles") * (F.lit(float(free_speed)) - F.col("lav")))
 
 
 def segment_toll_notices(reports: DataFrame, gap: int = 30) -> DataFrame:
     """One notice per entry into a charged segment: no report of the vehicle there in the ``gap`` seconds before."""
-    times = reports.where(F.col("time") >= 0).select("time", "vid", "xway", east("dir").alias("east"), "seg").distinct()
+    times = reports.where(F.col("time") >= 0).select("time", "vid", "xway", east("dir").alias("east"), "seg")
+    times = dealt_out(times, "vid", *SEGMENT, of=reports).distinct()
     last = F.lag("time").over(Window.partitionBy("vid", *SEGMENT).orderBy("time"))
     entries = times.withColumn("last", last).where(F.col("last").isNull() | (F.col("time") - F.col("last") > gap))
     entries = entries.withColumn("minute", F.floor(F.col("time") / 60).cast("int"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import connected_components
-from roadpulse.plans import accidents, fines, tracks
+from roadpulse.plans import accidents, fines, tolls, tracks
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
 DRIVE = [(30 * i, 0, 20 if i < 60 else 0, 1, 1, 0, 300 * min(i, 60) // 5280, 300 * min(i, 60)) for i in range(66)]
@@ -77,3 +77,9 @@ def test_slowdown_sends_no_traffic_through_a_filter_by_many_stops(drive, monkeyp
     found = accidents.accident_upstream_slowdown(accidents.accident_alerts(reports), reports)
     assert not any("LeftSemi" in line for line in plan_lines(found))
     assert {(r.reports, r.mean_spd) for r in found.collect()} == {(4, 9.0)}
+
+
+def test_charges_count_vehicles_without_sending_them_on(drive):
+    charges = tolls.segment_charges(drive)
+    assert exchanges(charges) == 2  # the reports, then the sums
+    assert {r.vehicles for r in charges.collect()} == {1}
