@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import REPORT_COLUMNS
+from roadpulse.session import dealt_out
 from roadpulse.sources.tables import read_reports
 
 SEGMENT_METRES = 5280
@@ -75,13 +76,17 @@ def invalid_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_quality_summary(reports: DataFrame) -> DataFrame:
-    """Per highway: rows, distinct rows (nulls equal), rows failing any check, negative times."""
-    tagged = with_failed_checks(reports)
-    return tagged.groupBy("xway").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count_distinct(F.struct(*REPORT_COLUMNS)).alias("distinct_reports"),
-        F.count_if(F.size("failed") > 0).alias("invalid_rows"),
-        F.count_if(F.col("time") < 0).alias("negative_time"),
+    """Per highway: rows, distinct rows (nulls equal), rows failing any check, negative times.
+
+    Equal reports are counted first, so each distinct one is checked once.
+    """
+    distinct = dealt_out(reports.select(*REPORT_COLUMNS), *REPORT_COLUMNS).groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies_if = lambda cond: F.sum(F.when(cond, F.col("copies")).otherwise(0))
+    return with_failed_checks(distinct).groupBy("xway").agg(
+        F.sum("copies").alias("reports"),
+        F.count(F.lit(1)).alias("distinct_reports"),
+        copies_if(F.size("failed") > 0).alias("invalid_rows"),
+        copies_if(F.col("time") < 0).alias("negative_time"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import connected_components
-from roadpulse.plans import accidents, fines, tolls, tracks
+from roadpulse.plans import accidents, fines, quality, tolls, tracks
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
 DRIVE = [(30 * i, 0, 20 if i < 60 else 0, 1, 1, 0, 300 * min(i, 60) // 5280, 300 * min(i, 60)) for i in range(66)]
@@ -83,3 +83,9 @@ def test_charges_count_vehicles_without_sending_them_on(drive):
     charges = tolls.segment_charges(drive)
     assert exchanges(charges) == 2  # the reports, then the sums
     assert {r.vehicles for r in charges.collect()} == {1}
+
+
+def test_quality_counts_distinct_reports_after_they_moved(drive):
+    summary = quality.report_quality_summary(drive.union(drive))
+    assert "Aggregate" not in below_last_exchange(summary)
+    assert [tuple(r)[:3] for r in summary.collect()] == [(1, 132, 66)]
