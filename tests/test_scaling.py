@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import connected_components
-from roadpulse.plans import accidents, fines, quality, tolls, tracks
+from roadpulse.plans import accidents, controls, fines, quality, tolls, tracks
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
 DRIVE = [(30 * i, 0, 20 if i < 60 else 0, 1, 1, 0, 300 * min(i, 60) // 5280, 300 * min(i, 60)) for i in range(66)]
@@ -58,6 +58,16 @@ def test_zones_are_told_apart_after_reports_moved(drive):
     assert "Generate" not in below_last_exchange(found)
 
 
+def test_controls_are_placed_from_reports_that_moved_once(drive, monkeypatch):
+    plans, kind = [], type(drive)
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *args: plans.append(below_last_exchange(self)) or checkpoint(self, *args))
+    fast = drive.withColumn("pos", F.col("pos") * 2).withColumn("seg", F.floor(F.col("pos") / 5280).cast("tinyint"))
+    sites = controls.place_speed_controls(fines.average_speed_fines_all_zones(fast, limit=1)).collect()
+    assert [tuple(r) for r in sites] == [(1, 1, True, 0, 1, 1)]
+    assert "Generate" not in plans[0]
+
+
 def test_only_stretches_that_cross_blocks_are_joined_as_a_graph(drive, monkeypatch):
     sizes = []
 
