@@ -52,7 +52,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Spark reads a large file in splits, each in one task and in order. The lines of every split are counted
     first; a running sum over a file's splits then says where each one starts, so no task sees a whole file.
-    Only a line feed ends a line.
+    These starts, a row for each split, go to all tasks, and the lines stay where they are read. Only a line feed
+    ends a line.
     """
     files = spark.read.option("lineSep", "\n").text(path)
     lines = files.select(
@@ -62,5 +63,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("drop_file", "split").agg(F.count("*").alias("lines"), F.min("at").alias("first"))
     earlier = Window.partitionBy("drop_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("drop_file", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("start"))
-    numbered = lines.join(starts, ["drop_file", "split"])
+    numbered = lines.join(F.broadcast(starts), ["drop_file", "split"])
     return numbered.select("drop_file", (F.col("at") + F.col("start") + 1).alias("line_no"), "line")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import connected_components
 from roadpulse.plans import accidents, controls, fines, quality, tolls, tracks
+from roadpulse.sources.text import read_numbered_lines
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
 DRIVE = [(30 * i, 0, 20 if i < 60 else 0, 1, 1, 0, 300 * min(i, 60) // 5280, 300 * min(i, 60)) for i in range(66)]
@@ -99,3 +100,15 @@ def test_quality_counts_distinct_reports_after_they_moved(drive):
     summary = quality.report_quality_summary(drive.union(drive))
     assert "Aggregate" not in below_last_exchange(summary)
     assert [tuple(r)[:3] for r in summary.collect()] == [(1, 132, 66)]
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "lines").write_text("a\n\nb\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a file too large to send to all tasks
+    try:
+        numbered = read_numbered_lines(spark, str(tmp_path / "lines"))
+        assert not any("SortMergeJoin" in line or "ShuffledHashJoin" in line for line in plan_lines(numbered))
+        assert sorted((r.line_no, r.line) for r in numbered.collect()) == [(1, "a"), (2, ""), (3, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
