@@ -132,6 +132,24 @@ def test_position_stop_alerts_with_a_crowded_shared_id(spark):
     assert_same_rows(spark_rows(position_stop_alerts(df)), _brute_position_alerts(rows))
 
 
+def test_position_stop_alerts_across_blocks_with_missing_values(spark):
+    import random
+
+    from roadpulse.schemas import REPORT_SCHEMA
+
+    rnd = random.Random(5)
+    rows = [
+        (rnd.randrange(-300, 900), rnd.choice([7, None]), rnd.choice([0, None]), 1, None, rnd.choice([0, None]), rnd.choice([1, 1, 1, None]), rnd.choice([100] * 6 + [200, None]))
+        for _ in range(400)
+    ]
+    rows += rows[:20]
+    expected = _brute_position_alerts([r for r in rows if r[6] is not None and r[7] is not None])
+    df = spark.createDataFrame(rows, REPORT_SCHEMA)
+    assert expected and position_stop_alerts(df.limit(0)).count() == 0
+    for seconds in (10, 60, 900):
+        assert_same_rows(spark_rows(position_stop_alerts(df, block_seconds=seconds)), expected)
+
+
 def test_count_window_frames(spark):
     from roadpulse.operators.runs import count_window
 

@@ -53,6 +53,12 @@ def test_traffic_load_moves_reports_once(drive):
     assert sum(r.east_metres for r in load.collect()) == 18000
 
 
+def test_stops_by_position_move_reports_once(drive):
+    found = accidents.position_stop_alerts(drive)
+    assert exchanges(found) == 2  # the reports, then those where blocks of time meet
+    assert sorted((r.time1, r.time2) for r in found.collect()) == [(1800, 1890), (1830, 1920), (1860, 1950)]
+
+
 def test_zones_are_told_apart_after_reports_moved(drive):
     found = fines.average_speed_fines_all_zones(drive, limit=1)
     assert exchanges(found) == 1
