trip_od_matrix: join reports to stretches before they move on

Symptom: cutting reports into trips shuffled almost every report twice.
Evidence: on ten million reports, one stage wrote 221 MB by vehicle and second and the next 225 MB by vehicle; 448 MB written and read in all.
Fix: sessions are joined within 15 minutes of time first, where a vehicle's reports meet after one move, and only these stretches move on; the average-speed control uses the same function.
Effect: at 1 GB of input CPU 652 -> 436 s, shuffle 4.57 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 482 MB; at 6 GB of input CPU 2856 -> 1731 s, shuffle 27.83 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 504 MB; with hot keys, at 1 GB of input CPU 572 -> 478 s, shuffle 3.85 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 671 MB.

@@ -6,13 +6,12 @@ and largest report under a total order (by default time, then progress along
 the heading, then pos, seg, dir), so repeated or simultaneous reports never
 make the result depend on arrival order or partitioning.
 
-Skew: the first aggregate collapses every key to one row per distinct report
-time (map-side partial aggregation first), so even a key shared by many
-devices reaches the sessionising window with at most one row per second of
-event time. The window therefore sorts a bounded number of rows per key.
+Skew: reports move by key and block of time, so even a key shared by many
+devices is spread over many tasks. There they are joined to stretches, and
+only these move on to be joined across blocks, a few for each session.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,46 +50,59 @@ def session_endpoints(
     df: DataFrame,
     keys: Sequence[str],
     gap: int = 30,
-    per_time_aggs: Sequence[Column] = (),
-    session_aggs: Sequence[Column] = (),
+    totals: Mapping[str, Callable[[str], Column]] | None = None,
     starts: str | None = None,
+    block_seconds: int = 900,
 ) -> DataFrame:
     """Reduces each session of each key to its ``first`` and ``last`` report.
 
     ``df`` holds ``keys`` (including the boolean ``east``), ``time``,
     ``progress``, ``seg`` and ``dir``. Returns ``keys``, ``first`` and ``last``
     (structs of time, progress, pos, seg, dir: the smallest and largest
-    report in that order) and any ``session_aggs``. ``per_time_aggs`` are
-    evaluated per key and time first; ``session_aggs`` combine their results
-    per session. A step of exactly ``gap`` seconds continues a session, a
-    longer one starts a new one. Where ``df`` lacks reports from within
-    sessions, name in ``starts`` its boolean column that is true at the time
-    with which a session starts; ``gap`` then has no effect.
+    report in that order) and ``totals``: columns of ``df``, each with the
+    function that adds up a session's values and partial results, such as
+    ``F.sum`` or ``F.max``. A step of exactly ``gap`` seconds continues a
+    session, a longer one starts a new one. Where ``df`` lacks reports from
+    within sessions, name in ``starts`` its boolean column that is true at the
+    time with which a session starts; ``gap`` then has no effect.
     """
     code = endpoint_code()
-    flag = [F.max(starts).alias("starts")] if starts else []
-    per_time = df.groupBy(*keys, "time").agg(
-        F.min(code).alias("first_code"), F.max(code).alias("last_code"), *flag, *per_time_aggs
-    )
-    w = Window.partitionBy(*keys).orderBy("time")
-    prev = F.lag("time").over(w)
-    is_start = F.col("starts") if starts else prev.isNull() | ((F.col("time").cast("long") - prev.cast("long")) > gap)
-    numbered = per_time.withColumn("session_start", F.when(is_start, 1).otherwise(0)).withColumn(
-        "session_no", F.sum("session_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    sessions = numbered.groupBy(*keys, "session_no").agg(
-        F.min("time").alias("time1"),
-        F.max("time").alias("time2"),
-        F.min_by("first_code", "time").alias("first_code"),
-        F.max_by("last_code", "time").alias("last_code"),
-        *session_aggs,
-    )
-    extra = [c for c in sessions.columns if c not in set(keys) | {"session_no", "time1", "time2", "first_code", "last_code"}]
+    totals = totals or {}
+    added = [add(c).alias(c) for c, add in totals.items()]
+
+    def joined(parts: DataFrame, by: Sequence[str], time1: str = "time1", time2: str = "time2") -> DataFrame:
+        """Joins parts of sessions, from ``time1`` to ``time2`` each, where they follow each other."""
+        w = Window.partitionBy(*by).orderBy(time1)
+        prev = F.lag(time2).over(w)
+        # Reports without a time come first and stay together.
+        is_start = F.col("starts") if starts else F.coalesce(F.col(time1).cast("long") - prev.cast("long") > gap, F.col(time1).isNotNull())
+        numbered = parts.withColumn("session_start", F.when(is_start, 1).otherwise(0)).withColumn(
+            "session_no", F.sum("session_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+        return numbered.groupBy(*by, "session_no").agg(
+            F.min(time1).alias("time1"),
+            F.max(time2).alias("time2"),
+            F.min_by("first_code", time1).alias("first_code"),
+            F.max_by("last_code", time2).alias("last_code"),
+            *added,
+        )
+
+    if starts:
+        per_time = df.groupBy(*keys, "time").agg(
+            F.min(code).alias("first_code"), F.max(code).alias("last_code"), F.max(starts).alias("starts"), *added
+        )
+        sessions = joined(per_time, keys, "time", "time")
+    else:
+        block = [*keys, "block"]
+        at_once = Window.partitionBy(*block).orderBy("time").rangeBetween(Window.currentRow, Window.currentRow)
+        reports = df.select(*keys, "time", F.floor(F.col("time") / block_seconds).alias("block"), code.alias("code"), *totals)
+        reports = reports.withColumns({"first_code": F.min("code").over(at_once), "last_code": F.max("code").over(at_once)})
+        sessions = joined(joined(reports, block, "time", "time"), keys)
     return sessions.select(
         *keys,
         decode_endpoint(F.col("first_code"), F.col("time1")).alias("first"),
         decode_endpoint(F.col("last_code"), F.col("time2")).alias("last"),
-        *extra,
+        *totals,
     )
 
 

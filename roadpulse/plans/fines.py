@@ -9,8 +9,8 @@
 
 Physical shape: the radar is scan -> filter -> project with the filter pushed
 into Parquet and no shuffle. The zone control pushes the segment range into
-the scan, pre-aggregates per (key, time) before the first exchange, and
-sessionises the reduced rows in one window stage.
+the scan, joins reports to stretches within blocks of time, and moves only
+these on to join them across blocks.
 """
 
 from collections.abc import Sequence

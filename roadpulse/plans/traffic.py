@@ -1,9 +1,9 @@
 """Traffic statistics: vehicles, highways, segment-minutes, trips and movement checks.
 
-All grouping is a partial-then-final hash aggregate. Window functions run
-only on per-time reduced rows (at most one row per key and second of event
-time) or on per-segment minute rows, so no window partition grows with the
-number of devices behind one shared vehicle id.
+All grouping is a partial-then-final hash aggregate. Window functions run on
+per-time reduced rows (at most one row per key and second of event time), on
+per-segment minute rows or, for trips, on one key's reports within a block of
+time, so an id that many devices share does not end up in one task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -168,15 +168,10 @@ def segment_speed_sliding_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def vehicle_trips(reports: DataFrame, gap: int = 30) -> DataFrame:
     """Cuts each vehicle's reports on one highway and heading into trips at steps over ``gap`` seconds."""
     staged = reports.select(
-        "vid", "xway", "time", "pos", "seg", "dir", "spd", east("dir").alias("east"), progress().alias("progress")
-    )
-    ends = session_endpoints(
-        staged,
-        ["vid", "xway", "east"],
-        gap=gap,
-        per_time_aggs=[F.count(F.lit(1)).alias("n"), F.max("spd").alias("top")],
-        session_aggs=[F.sum("n").alias("reports"), F.max("top").alias("max_spd")],
+        "vid", "xway", "time", "pos", "seg", "dir", east("dir").alias("east"), progress().alias("progress"),
+        F.lit(1).cast("long").alias("reports"), F.col("spd").alias("max_spd"),
     )
+    ends = session_endpoints(staged, ["vid", "xway", "east"], gap=gap, totals={"reports": F.sum, "max_spd": F.max})
     p1 = F.col("first.pos").cast("long")
     p2 = F.col("last.pos").cast("long")
     return ends.select(
@@ -188,7 +183,7 @@ def vehicle_trips(reports: DataFrame, gap: int = 30) -> DataFrame:
         F.col("last.pos").alias("pos2"),
         F.col("first.seg").alias("seg1"),
         F.col("last.seg").alias("seg2"),
-        F.col("reports").cast("long").alias("reports"),
+        "reports",
         F.when(F.col("east"), p2 - p1).otherwise(p1 - p2).cast("int").alias("distance"),
         "max_spd",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from roadpulse.plans.accidents import accident_upstream_slowdown
 from roadpulse.plans.behaviour import driving_features
 from roadpulse.plans.fines import average_speed_fines
+from roadpulse.plans.traffic import vehicle_trips
 from roadpulse.sources.text import read_lines
 from roadpulse.streaming.tables import merge_alerts, read_alert_table
 
@@ -24,6 +25,16 @@ def test_smallest_position_does_not_stop_the_control(spark):
     assert average_speed_fines(reports).count() == 0
 
 
+def test_trips_with_repeated_reports_and_missing_values(spark):
+    # A block of time ends at 900. Of the reports at 870 and 930, the outermost with a place are the trip's ends.
+    rows = [(870, 20), (870, 10), (870, None), (900, None), (900, 15), (930, 30), (930, 40), (930, 40), (930, None), (961, None)]
+    reports = spark.createDataFrame([(t, vid, 50 if pos == 15 else None, 0, 1, 0, 1, pos) for t, pos in rows for vid in (1, None)], REPORT)
+    columns = ["vid", "dir", "time1", "time2", "pos1", "pos2", "reports", "distance", "max_spd"]
+    trips = {tuple(r) for r in vehicle_trips(reports).select(columns).collect()}
+    assert trips == {t for vid in (1, None) for t in [(vid, 0, 870, 930, 10, 40, 9, 30, 50), (vid, None, 961, 961, None, None, 1, None, None)]}
+    assert vehicle_trips(reports.limit(0)).count() == 0
+
+
 def test_traffic_behind_a_stop_leaves_out_the_stopped_vehicle(spark):
     alerts = spark.createDataFrame([(0, 90, 1, 0, 10, 0, 53000), (0, 90, 2, 5, 10, 0, 53000)], ALERT)
     rows = [(30 * i, 1, 0, 0, 1, 0, 10, 53000) for i in range(4)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import connected_components
-from roadpulse.plans import accidents, controls, fines, quality, tolls, tracks
+from roadpulse.plans import accidents, controls, fines, quality, tolls, tracks, traffic
 from roadpulse.sources.text import read_numbered_lines
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
@@ -59,6 +59,14 @@ def test_stops_by_position_move_reports_once(drive):
     assert sorted((r.time1, r.time2) for r in found.collect()) == [(1800, 1890), (1830, 1920), (1860, 1950)]
 
 
+def test_trips_are_joined_within_blocks_of_time_before_they_move_on(drive):
+    trips = traffic.vehicle_trips(drive)
+    lines = plan_lines(trips)
+    onward, first = (i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("Window" in line for line in lines[onward:first])
+    assert [tuple(r) for r in trips.collect()] == [(0, 1, 0, 0, 1950, 0, 18000, 0, 3, 66, 18000, 20)]
+
+
 def test_zones_are_told_apart_after_reports_moved(drive):
     found = fines.average_speed_fines_all_zones(drive, limit=1)
     assert exchanges(found) == 1
