fleet_report: read reports once for fines and accident alerts

Symptom: the report to fleet owners read the whole table of reports five times.
Evidence: on ten million reports, 50.4 million rows were read; three of the five reads only looked for fines and accident alerts, which rest on 0.9 million reports.
Fix: those reports are picked out in one read and kept as a small Parquet table in the run's folder, which the speed radar, the average-speed control and the accident reporter then read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 890 s, shuffle 6.69 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.27 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 4626 -> 3717 s, shuffle 40.80 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 19.50 -> 13.61 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 960 -> 880 s, shuffle 5.98 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 738 -> 805 MB.

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from roadpulse.functions.columns import east
 from roadpulse.plans.accidents import ACCIDENT_ALERTS_SQL, accident_alerts
 from roadpulse.plans.fines import AVERAGE_SPEED_FINES_SQL, average_speed_fines, speed_fines
+from roadpulse.plans.jobs import report_inputs
 from roadpulse.plans.traffic import SEGMENT_MINUTE_STATS_SQL, VEHICLE_TRIPS_SQL, segment_minute_stats, vehicle_trips
+from roadpulse.session import run_dir
 from roadpulse.sources.tables import read_reports, read_table
 
 MEASURES = ["reports", "distance", "speed_fines", "average_speed_fines", "accident_alerts"]
@@ -30,8 +32,13 @@ def with_fleet(facts: DataFrame, registry: DataFrame) -> DataFrame:
 def fleet_report(reports: DataFrame, registry: DataFrame) -> DataFrame:
     """Per fleet: vehicles, reports, distance driven, fines and accident alerts; vehicles without a fleet share a null one.
 
-    All measures are summed per vehicle and time first, so each of these meets its membership once.
+    All measures are summed per vehicle and time first, so each of these meets its membership once. The few
+    reports that fines and alerts can rest on are picked out in one read and kept for all three.
     """
+    spark = reports.sparkSession
+    folder = run_dir(spark, "fleets")
+    report_inputs(reports).write.parquet(folder)
+    notable = spark.read.parquet(folder)
 
     def measure(df: DataFrame, name: str, time: str, value=F.lit(1)) -> DataFrame:
         return df.select("vid", F.col(time).alias("time"), *[(value if m == name else F.lit(0)).cast("long").alias(m) for m in MEASURES])
@@ -39,9 +46,9 @@ def fleet_report(reports: DataFrame, registry: DataFrame) -> DataFrame:
     facts = (
         measure(reports, "reports", "time")
         .unionByName(measure(vehicle_trips(reports), "distance", "time1", F.col("distance")))
-        .unionByName(measure(speed_fines(reports), "speed_fines", "time"))
-        .unionByName(measure(average_speed_fines(reports), "average_speed_fines", "time1"))
-        .unionByName(measure(accident_alerts(reports), "accident_alerts", "time1"))
+        .unionByName(measure(speed_fines(notable), "speed_fines", "time"))
+        .unionByName(measure(average_speed_fines(notable), "average_speed_fines", "time1"))
+        .unionByName(measure(accident_alerts(notable), "accident_alerts", "time1"))
         .groupBy("vid", "time")
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.graph import connected_components
-from roadpulse.plans import accidents, controls, fines, quality, tolls, tracks, traffic
+from roadpulse.plans import accidents, controls, fines, fleets, quality, tolls, tracks, traffic
 from roadpulse.sources.text import read_numbered_lines
 
 # A vehicle that drives east on one highway for half an hour, 300 metres each 30 s, then stands.
@@ -67,6 +67,15 @@ def test_trips_are_joined_within_blocks_of_time_before_they_move_on(drive):
     assert [tuple(r) for r in trips.collect()] == [(0, 1, 0, 0, 1950, 0, 18000, 0, 3, 66, 18000, 20)]
 
 
+def test_fleets_read_all_reports_for_trips_and_counts_alone(drive, spark, tmp_path):
+    # A report without a vehicle, speed or segment counts, but has no fine or alert.
+    drive.unionByName(spark.createDataFrame([(0, None, None, 1, 1, 0, None, 5)], COLUMNS)).write.parquet(f"{tmp_path}/some")
+    registry = spark.createDataFrame([(0, 7, 0), (0, 8, 1850)], "vid long, fleet_id long, valid_from long")
+    found = fleets.fleet_report(spark.read.parquet(f"{tmp_path}/some"), registry)
+    assert sum("FileScan" in line and tmp_path.name in line for line in plan_lines(found)) == 2
+    assert {tuple(r) for r in found.collect()} == {(7, 1, 62, 18000, 0, 0, 2), (8, 1, 4, 0, 0, 0, 1), (None, 1, 1, 0, 0, 0, 0)}
+
+
 def test_zones_are_told_apart_after_reports_moved(drive):
     found = fines.average_speed_fines_all_zones(drive, limit=1)
     assert exchanges(found) == 1
